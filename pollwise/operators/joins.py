@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollwise.operators.sequence import hot_key_rows
+
 DEFAULT_HOT_ROWS = 2_000_000
 
 
 def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                    hot_rows: int | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on ``key``, handling hot keys by broadcast.
 
     Keys with more than ``hot_rows`` rows in ``big`` are hot: there are at most
     ``rows(big) / hot_rows`` of them. Their rows of ``small`` are broadcast, so the hot rows
     of ``big`` join where they are, without moving to one task. All other keys use a
     regular shuffle join. ``small`` must hold a bounded number of rows per key, so the
-    broadcast side is bounded too. ``how`` is 'inner' or 'left'.
+    broadcast side is bounded too. ``how`` is 'inner' or 'left'. ``hot_rows`` defaults to
+    the session setting ``pollwise.hotKeyRows``, else 2,000,000.
     """
+    if hot_rows is None:
+        hot_rows = hot_key_rows(big, DEFAULT_HOT_ROWS)
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     hot = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(key)

@@ -28,6 +28,14 @@ _FIRST = _P + "first"
 _LAST = _P + "last"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Session setting that overrides the default: rows a key may hold before it is split.
+HOT_KEY_ROWS_CONF = "pollwise.hotKeyRows"
+
+
+def hot_key_rows(df: DataFrame, default: int) -> int:
+    """Rows per key above which a key counts as hot, from the session setting or ``default``."""
+    value = df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, None)
+    return int(value) if value else default
 
 
 def _assign_buckets(df: DataFrame, key: str, order: str, rows_per_bucket: int) -> DataFrame:
@@ -59,7 +67,7 @@ def sequence_scan(
     lead: Sequence[str] = (),
     running_sum: Mapping[str, Column] | None = None,
     running_max: Mapping[str, Column] | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add, per row and in ``order`` within ``key``:
 
@@ -69,8 +77,11 @@ def sequence_scan(
     * each ``running_max`` name: maximum of its expression over rows up to this one.
 
     ``order`` must be a non-null integral column; rows with equal ``order`` in one key are
-    taken in an arbitrary but fixed order.
+    taken in an arbitrary but fixed order. ``rows_per_bucket`` defaults to the session
+    setting ``pollwise.hotKeyRows``, else 2,000,000.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = hot_key_rows(df, DEFAULT_ROWS_PER_BUCKET)
     sums = dict(running_sum or {})
     maxes = dict(running_max or {})
     base = _assign_buckets(df, key, order, rows_per_bucket)

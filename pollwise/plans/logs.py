@@ -11,11 +11,13 @@ from pollwise.operators import readiness as Rd
 from pollwise.operators import resolve as R
 from pollwise.operators import statements as S
 from pollwise.operators.joins import skew_split_join
+from pollwise.operators.sequence import hot_key_rows
 from pollwise.plans import inputs
 from pollwise.schemas import ABORTED, CODE_ERROR, DEFAULT_LOG_LINES, DEFAULT_START_TIMEOUT_S, FAILED, TIMEOUT
 from pollwise.sources import log_lines as _log_lines
 
-# A session with more requests than this is joined to its log excerpt by broadcast.
+# A session with more requests than this is joined to its log excerpt by broadcast: each
+# request fans out to up to 2000 lines, so a thousand requests already make two million rows.
 _HOT_REQUESTS = 1_000
 
 
@@ -88,6 +90,7 @@ def session_debug_dump(spark: SparkSession, base: str) -> DataFrame:
     with_details = resolved.select("request_id", "session_id", "source").join(
         _details(L.session_registry(entries)), on="session_id", how="left")
     excerpt = G.log_excerpt(inputs.log_store(spark, base), DEFAULT_LOG_LINES, "head")
+    hot = min(_HOT_REQUESTS, hot_key_rows(with_details, _HOT_REQUESTS))
     dump = skew_split_join(with_details, excerpt.select("session_id", "line_no", "line"), "session_id",
-                             how="left", hot_rows=_HOT_REQUESTS)
+                           how="left", hot_rows=hot)
     return dump.select("request_id", "session_id", "source", "state", "app_id", "user_name", "line_no", "line")
