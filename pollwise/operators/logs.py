@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwise.functions import log_level
-from pollwise.operators.joins import skew_split_join
+from pollwise.operators.joins import skew_join
 from pollwise.operators.sequence import sequence_scan
 from pollwise.schemas import DEFAULT_LOG_LINES
 
@@ -87,7 +87,7 @@ def log_fetch_coverage(fetches: DataFrame, store: DataFrame) -> DataFrame:
         F.countDistinct(F.when(empty, F.col("fetch_id"))).alias("empty_fetches"),
         F.max("total").alias("max_total"))
     lines = store.select(*STORE_KEY)
-    with_total = skew_split_join(lines, stats.select("session_id", "max_total"), "session_id")
+    with_total = skew_join(lines, stats.select("session_id", "max_total"), "session_id")
     inside = (F.col("line_no") >= 0) & (F.col("line_no") < F.col("max_total"))
     counted = with_total.groupBy("session_id").agg(
         F.count(F.when(inside, F.lit(1))).alias("covered"),
@@ -104,4 +104,4 @@ def attach_excerpt(rows: DataFrame, excerpt: DataFrame) -> DataFrame:
     """Every row of ``rows`` once per excerpt line of its session (session_id), or once with
     null line_no and line when the session has no stored lines. Requests that share one
     session are joined where they are, by broadcast of that session's lines."""
-    return skew_split_join(rows, excerpt.select(*STORE_KEY, "line"), "session_id", how="left")
+    return skew_join(rows, excerpt.select(*STORE_KEY, "line"), "session_id", how="left")

@@ -10,7 +10,7 @@ from pollwise.operators import logs as G
 from pollwise.operators import readiness as Rd
 from pollwise.operators import resolve as R
 from pollwise.operators import statements as S
-from pollwise.operators.joins import skew_split_join
+from pollwise.operators.joins import skew_join
 from pollwise.operators.sequence import hot_key_rows
 from pollwise.plans import inputs
 from pollwise.schemas import ABORTED, CODE_ERROR, DEFAULT_LOG_LINES, DEFAULT_START_TIMEOUT_S, FAILED, TIMEOUT
@@ -87,10 +87,10 @@ def session_debug_dump(spark: SparkSession, base: str) -> DataFrame:
     """Each request resolved to a session, with its details and the head of its log."""
     entries = inputs.entries(spark, base)
     resolved = R.resolve_session_ids(inputs.requests(spark, base), L.latest_session_per_user(entries))
-    with_details = resolved.select("request_id", "session_id", "source").join(
-        _details(L.session_registry(entries)), on="session_id", how="left")
+    with_details = skew_join(resolved.select("request_id", "session_id", "source"),
+                                   _details(L.session_registry(entries)), "session_id", how="left")
     excerpt = G.log_excerpt(inputs.log_store(spark, base), DEFAULT_LOG_LINES, "head")
     hot = min(_HOT_REQUESTS, hot_key_rows(with_details, _HOT_REQUESTS))
-    dump = skew_split_join(with_details, excerpt.select("session_id", "line_no", "line"), "session_id",
+    dump = skew_join(with_details, excerpt.select("session_id", "line_no", "line"), "session_id",
                            how="left", hot_rows=hot)
     return dump.select("request_id", "session_id", "source", "state", "app_id", "user_name", "line_no", "line")

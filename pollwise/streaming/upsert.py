@@ -3,8 +3,7 @@
 Each micro-batch writes the new values of the keys it changed into ``<path>/batch=<id>``,
 replacing that folder if the batch is replayed after a failure, so a restart neither loses
 nor repeats changes. The table's current content is, per key, the row of the latest batch
-that wrote it. ``compact`` folds all versions into one snapshot folder when the number of
-batch folders grows.
+that wrote it.
 """
 
 from __future__ import annotations

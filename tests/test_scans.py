@@ -5,7 +5,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pollwise.operators.joins import skew_split_join
+from pollwise.operators.joins import skew_join
 from pollwise.operators.sequence import sequence_scan
 
 
@@ -47,10 +47,10 @@ def test_sequence_scan_uses_many_buckets_for_a_hot_key(spark):
     assert sorted(r.rank for r in out.collect()) == list(range(1, 1001))
 
 
-def test_skew_split_join_matches_plain_join(spark):
+def test_skew_join_matches_plain_join(spark):
     big = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(300)] + [(None, -1)], "k bigint, b bigint")
     small = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (999, "z")], "k bigint, s string")
     for how in ("inner", "left"):
         want = sorted(map(tuple, big.join(small, "k", how).select("k", "b", "s").collect()), key=repr)
-        got = sorted(map(tuple, skew_split_join(big, small, "k", how, hot_rows=10).select("k", "b", "s").collect()), key=repr)
+        got = sorted(map(tuple, skew_join(big, small, "k", how, hot_rows=10).select("k", "b", "s").collect()), key=repr)
         assert got == want
