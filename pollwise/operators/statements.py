@@ -149,3 +149,25 @@ def job_run_report(readiness: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     return joined.select("session_id", "readiness", stmt_id.alias("statement_id"),
                          stmt_outcome.alias("statement_outcome"), status.alias("status"))
+
+
+def statement_queue_wait(polls: DataFrame) -> DataFrame:
+    """Seconds each statement waited before it started: from its first poll to its first
+    poll (by seq) whose cleaned state is known and not 'waiting'; null if it never started."""
+    from pollwise.functions import clean_state
+
+    st = clean_state(F.col("state"))
+    marked = polls.select(*KEY, "seq", "ts", F.when(st.isNotNull() & (st != "waiting"), F.col("seq")).alias("_s"))
+    agg = marked.groupBy(*KEY).agg(F.min("ts").alias("submitted"), F.min_by("ts", "_s").alias("started"))
+    return agg.select(*KEY, "submitted", "started", seconds_between(F.col("submitted"), F.col("started")).alias("wait_s"))
+
+
+
+def session_statement_mix(outcomes: DataFrame) -> DataFrame:
+    """Per session: statements submitted and how many ended ok, with a code error, aborted,
+    or are still pending."""
+    def n(label):
+        return F.count(F.when(F.col("outcome") == label, F.lit(1))).alias(label)
+
+    return outcomes.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("statements"), n(OK), n(CODE_ERROR), n(ABORTED), n(PENDING))

@@ -58,3 +58,14 @@ def job_run_report(spark: SparkSession, base: str) -> DataFrame:
     """Per session: did it start, and how did its first statement end."""
     readiness = Rd.session_readiness(inputs.polls(spark, base), DEFAULT_START_TIMEOUT_S)
     return S.job_run_report(readiness, _outcomes(spark, base))
+
+
+def statement_queue_wait(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds each statement waited before it started running."""
+    return S.statement_queue_wait(inputs.statement_polls(spark, base))
+
+
+
+def session_statement_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per session: statements by outcome."""
+    return S.session_statement_mix(_outcomes(spark, base))

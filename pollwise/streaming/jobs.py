@@ -43,23 +43,24 @@ def _empty_or_read(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def run_poll_ingest(spark: SparkSession, source: str, work_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Load polls into a table: one row per poll_id with its state cleaned (lower-cased,
-    trimmed); polls without a usable state go to ``<work_dir>/quarantine`` once each."""
-    polls = stream_table(spark, source, "session_polls", max_files_per_trigger)
-    distinct = polls.withWatermark("ingested_at", _INGEST_DEDUP_DELAY).dropDuplicates(["poll_id", "ingested_at"])
-    cleaned = distinct.withColumn("_raw", F.col("state")).withColumn("state", clean_state(F.col("state")))
-    table_dir, quarantine_dir = f"{work_dir}/polls", f"{work_dir}/quarantine"
+    trimmed); polls without a usable state go to ``<work_dir>/quarantine`` once each.
+
+    The table and the quarantine are two file-sink streams over the same source, each with
+    its own checkpoint; the file sink's commit log makes each exactly-once across restarts.
+    """
     cols = SESSION_POLLS.fieldNames()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where(F.col("state").isNotNull()).select(*cols).write.mode("overwrite").parquet(
-            f"{table_dir}/batch={batch_id}")
-        batch.where(F.col("state").isNull()).select(*[c for c in cols if c != "state"], F.col("_raw").alias("state")
-                                                     ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        batch.unpersist()
+    def distinct_polls() -> DataFrame:
+        polls = stream_table(spark, source, "session_polls", max_files_per_trigger)
+        return polls.withWatermark("ingested_at", _INGEST_DEDUP_DELAY).dropDuplicates(["poll_id", "ingested_at"])
 
-    _run(cleaned.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint"),
-         "poll_ingest")
+    table_dir, quarantine_dir = f"{work_dir}/polls", f"{work_dir}/quarantine"
+    kept = distinct_polls().withColumn("state", clean_state(F.col("state"))).where(F.col("state").isNotNull())
+    held = distinct_polls().where(clean_state(F.col("state")).isNull())
+    _run(kept.select(*cols).writeStream.outputMode("append").format("parquet").option("path", table_dir)
+         .option("checkpointLocation", f"{work_dir}/checkpoint"), "poll_ingest")
+    _run(held.select(*cols).writeStream.outputMode("append").format("parquet").option("path", quarantine_dir)
+         .option("checkpointLocation", f"{work_dir}/quarantine_checkpoint"), "poll_quarantine")
     return _empty_or_read(spark, table_dir, SESSION_POLLS).select(*cols)
 
 

@@ -1,9 +1,11 @@
 """A keyed table maintained by a stream, one version folder per micro-batch.
 
-Each micro-batch writes the new values of the keys it changed into ``<path>/batch=<id>``,
-replacing that folder if the batch is replayed after a failure, so a restart neither loses
-nor repeats changes. The table's current content is, per key, the row of the latest batch
-that wrote it.
+Each micro-batch appends the new values of the keys it changed to ``<path>/batch=<id>``.
+A micro-batch replayed after a failure recomputes the same rows from the same offsets and
+state, so a replay can only add identical copies to its own folder; nothing is ever
+deleted. The table's current content is, per key, the row of the latest batch that wrote
+it, which also collapses such copies. A restart therefore neither loses nor repeats
+changes.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ class KeyedChangeTable:
         self.schema = schema
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the rows a micro-batch changed; replaying the batch overwrites its folder."""
-        changes.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
+        """Store the rows a micro-batch changed."""
+        changes.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.path}/{_BATCH}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows: per key, the version written by the latest batch."""
