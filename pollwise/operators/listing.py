@@ -19,6 +19,20 @@ def snapshot_slot(col: str = "fetched_at"):
     return utc_floor(F.col(col), SNAPSHOT_SECONDS)
 
 
+def session_summary(entries: DataFrame, *keep: str) -> DataFrame:
+    """The listing command's projection of every entry: the ``keep`` columns, then id,
+    state, kind, application and user, with '' for missing strings (appId, else
+    appInfo.applicationId; owner, else proxyUser)."""
+    return entries.select(
+        *keep,
+        "id",
+        F.coalesce("state", F.lit("")).alias("state"),
+        F.coalesce("kind", F.lit("")).alias("kind"),
+        shown_app_id(entries).alias("app_id"),
+        shown_user(entries).alias("user_name"),
+    )
+
+
 def session_listing(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """Sessions of each cluster's latest snapshot, as the listing command shows them.
 
@@ -26,13 +40,7 @@ def session_listing(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """
     latest = pages.where(F.col("valid")).groupBy("cluster").agg(F.max(snapshot_slot()).alias("_slot"))
     shown = entries.withColumn("_slot", snapshot_slot()).join(latest, on=["cluster", "_slot"], how="inner")
-    return shown.select(
-        "cluster", "id",
-        F.coalesce("state", F.lit("")).alias("state"),
-        F.coalesce("kind", F.lit("")).alias("kind"),
-        shown_app_id(shown).alias("app_id"),
-        shown_user(shown).alias("user_name"),
-    )
+    return session_summary(shown, "cluster")
 
 
 def session_registry(entries: DataFrame) -> DataFrame:

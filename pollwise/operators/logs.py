@@ -105,3 +105,17 @@ def attach_excerpt(rows: DataFrame, excerpt: DataFrame) -> DataFrame:
     null line_no and line when the session has no stored lines. Requests that share one
     session are joined where they are, by broadcast of that session's lines."""
     return skew_join(rows, excerpt.select(*STORE_KEY, "line"), "session_id", how="left")
+
+
+def failure_report(failures: DataFrame, registry: DataFrame, store: DataFrame,
+                   n: int = DEFAULT_LOG_LINES) -> DataFrame:
+    """Attach session details and the head of the stored log to each failure.
+
+    ``failures`` holds (session_id, reason); details (state, app_id, user_name) come from
+    the session registry and are null for sessions never listed. One row per failure and
+    excerpt line; a failure without stored lines keeps one row with null line_no and line.
+    """
+    details = registry.select(F.col("id").alias("session_id"), "state", "app_id", "user_name")
+    with_details = failures.select("session_id", "reason").join(details, on="session_id", how="left")
+    report = attach_excerpt(with_details, log_excerpt(store, n, "head"))
+    return report.select("session_id", "reason", "state", "app_id", "user_name", "line_no", "line")

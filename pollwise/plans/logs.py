@@ -77,10 +77,7 @@ def failure_report(spark: SparkSession, base: str) -> DataFrame:
         .where(F.col("outcome").isin(CODE_ERROR, ABORTED))
         .select("session_id").distinct().withColumn("reason", F.lit("statement_failed")))
     failures = start_failures.unionByName(stmt_failures)
-    with_details = failures.join(_details(inputs.registry(spark, base)), on="session_id", how="left")
-    excerpt = G.log_excerpt(inputs.log_store(spark, base), DEFAULT_LOG_LINES, "head")
-    report = G.attach_excerpt(with_details, excerpt)
-    return report.select("session_id", "reason", "state", "app_id", "user_name", "line_no", "line")
+    return G.failure_report(failures, inputs.registry(spark, base), inputs.log_store(spark, base), DEFAULT_LOG_LINES)
 
 
 def session_debug_dump(spark: SparkSession, base: str) -> DataFrame:

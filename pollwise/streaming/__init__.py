@@ -2,11 +2,15 @@
 
 from pollwise.streaming.upsert import KeyedChangeTable
 from pollwise.streaming.jobs import (
+    ingest_polls, hourly_poll_rates, session_readiness_updates, session_outcome_updates,
+    statement_outcome_updates, log_store_updates,
     run_poll_ingest, run_poll_rate_stream, run_session_readiness_stream, run_failure_alert_stream,
     run_statement_outcome_stream, run_log_line_stream,
 )
 
 __all__ = [
+    "ingest_polls", "hourly_poll_rates", "session_readiness_updates", "session_outcome_updates",
+    "statement_outcome_updates", "log_store_updates",
     "KeyedChangeTable", "run_poll_ingest", "run_poll_rate_stream", "run_session_readiness_stream",
     "run_failure_alert_stream", "run_statement_outcome_stream", "run_log_line_stream",
 ]

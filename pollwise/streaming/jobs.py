@@ -40,6 +40,16 @@ def _empty_or_read(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return spark.createDataFrame([], schema)
 
 
+def ingest_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split polls into (kept, quarantined), each poll_id once: kept rows carry the cleaned
+    state; quarantined rows, whose state is null or blank, keep the raw state."""
+    distinct = polls.withWatermark("ingested_at", _INGEST_DEDUP_DELAY).dropDuplicates(["poll_id", "ingested_at"])
+    cols = SESSION_POLLS.fieldNames()
+    kept = distinct.withColumn("state", clean_state(F.col("state"))).where(F.col("state").isNotNull())
+    held = distinct.where(clean_state(F.col("state")).isNull())
+    return kept.select(*cols), held.select(*cols)
+
+
 def run_poll_ingest(spark: SparkSession, source: str, work_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Load polls into a table: one row per poll_id with its state cleaned (lower-cased,
@@ -49,14 +59,9 @@ def run_poll_ingest(spark: SparkSession, source: str, work_dir: str,
     its own checkpoint; the file sink's commit log makes each exactly-once across restarts.
     """
     cols = SESSION_POLLS.fieldNames()
-
-    def distinct_polls() -> DataFrame:
-        polls = stream_table(spark, source, "session_polls", max_files_per_trigger)
-        return polls.withWatermark("ingested_at", _INGEST_DEDUP_DELAY).dropDuplicates(["poll_id", "ingested_at"])
-
     table_dir, quarantine_dir = f"{work_dir}/polls", f"{work_dir}/quarantine"
-    kept = distinct_polls().withColumn("state", clean_state(F.col("state"))).where(F.col("state").isNotNull())
-    held = distinct_polls().where(clean_state(F.col("state")).isNull())
+    kept, _ = ingest_polls(stream_table(spark, source, "session_polls", max_files_per_trigger))
+    _, held = ingest_polls(stream_table(spark, source, "session_polls", max_files_per_trigger))
     _run(kept.select(*cols).writeStream.outputMode("append").format("parquet").option("path", table_dir)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "poll_ingest")
     _run(held.select(*cols).writeStream.outputMode("append").format("parquet").option("path", quarantine_dir)
@@ -64,16 +69,21 @@ def run_poll_ingest(spark: SparkSession, source: str, work_dir: str,
     return _empty_or_read(spark, table_dir, SESSION_POLLS).select(*cols)
 
 
-def run_poll_rate_stream(spark: SparkSession, source: str, work_dir: str, delay: str = "2 days",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly polls and failure polls per cluster, one final row per window once the
-    watermark on poll time passes the window's end."""
-    polls = stream_table(spark, source, "session_polls", max_files_per_trigger)
+def hourly_poll_rates(polls: DataFrame, delay: str = "2 days") -> DataFrame:
+    """Polls and failure polls per cluster and UTC hour, each poll_id once; with a
+    watermark on poll time, an hour is final once the watermark passes its end."""
     distinct = polls.withWatermark("ts", delay).dropDuplicates(["poll_id", "ts"])
     failed = clean_state(F.col("state")).isin(*FAILURE_POLL_STATES)
     rates = distinct.groupBy("cluster", F.window("ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("polls"), F.count(F.when(failed, F.lit(1))).alias("failed_polls"))
-    out = rates.select("cluster", F.col("window.start").alias("window_start"), "polls", "failed_polls")
+    return rates.select("cluster", F.col("window.start").alias("window_start"), "polls", "failed_polls")
+
+
+def run_poll_rate_stream(spark: SparkSession, source: str, work_dir: str, delay: str = "2 days",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly polls and failure polls per cluster, one final row per window once the
+    watermark on poll time passes the window's end."""
+    out = hourly_poll_rates(stream_table(spark, source, "session_polls", max_files_per_trigger), delay)
     out_dir = f"{work_dir}/rates"
     _run(out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "poll_rate_stream")
@@ -95,17 +105,25 @@ def _with_decision(polls: DataFrame, timeout_s: int) -> DataFrame:
         "_dseq", F.when(F.col("_code").isNotNull(), F.col("seq")))
 
 
+def session_readiness_updates(polls: DataFrame, timeout_s: int = DEFAULT_START_TIMEOUT_S,
+                              delay: str = "2 days") -> DataFrame:
+    """Session readiness with a watermark on session start: in append mode a session's row
+    is emitted once, when the watermark passes its start."""
+    decided = _with_decision(polls, timeout_s)
+    agg = decided.withWatermark("started_at", delay).groupBy("session_id", "started_at").agg(
+        *_readiness_aggregates(timeout_s))
+    return agg.select("session_id", "started_at", _outcome_label(F.col("_code")).alias("outcome"),
+                      "decided_seq", "decided_ts")
+
+
 def run_session_readiness_stream(spark: SparkSession, source: str, work_dir: str,
                                  timeout_s: int = DEFAULT_START_TIMEOUT_S, delay: str = "2 days",
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Session readiness on polls as they arrive; a session's row is final and written once
     the watermark on session start passes it. Polls of an already written session are late
     and ignored."""
-    polls = _with_decision(stream_table(spark, source, "session_polls", max_files_per_trigger), timeout_s)
-    agg = polls.withWatermark("started_at", delay).groupBy("session_id", "started_at").agg(
-        *_readiness_aggregates(timeout_s))
-    out = agg.select("session_id", "started_at", _outcome_label(F.col("_code")).alias("outcome"),
-                     "decided_seq", "decided_ts")
+    out = session_readiness_updates(stream_table(spark, source, "session_polls", max_files_per_trigger),
+                                    timeout_s, delay)
     out_dir = f"{work_dir}/readiness"
     _run(out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "session_readiness_stream")
@@ -122,6 +140,15 @@ _ALERT_SCHEMA = StructType([
 ])
 
 
+def session_outcome_updates(polls: DataFrame, timeout_s: int = DEFAULT_START_TIMEOUT_S) -> DataFrame:
+    """Current start outcome per session (session_id, cluster, outcome, decided_seq,
+    decided_ts); in update mode each micro-batch emits the sessions it changed."""
+    agg = _with_decision(polls, timeout_s).groupBy("session_id").agg(
+        F.min("cluster").alias("cluster"), *_readiness_aggregates(timeout_s))
+    return agg.select("session_id", "cluster", _outcome_label(F.col("_code")).alias("outcome"),
+                      "decided_seq", "decided_ts")
+
+
 def run_failure_alert_stream(spark: SparkSession, source: str, work_dir: str,
                              timeout_s: int = DEFAULT_START_TIMEOUT_S,
                              max_files_per_trigger: int | None = None) -> DataFrame:
@@ -131,10 +158,7 @@ def run_failure_alert_stream(spark: SparkSession, source: str, work_dir: str,
     sessions it changed. A late poll that decides earlier replaces the session's row, and
     an alert whose session turns out ready is withdrawn.
     """
-    polls = _with_decision(stream_table(spark, source, "session_polls", max_files_per_trigger), timeout_s)
-    agg = polls.groupBy("session_id").agg(F.min("cluster").alias("cluster"), *_readiness_aggregates(timeout_s))
-    changes = agg.select("session_id", "cluster", _outcome_label(F.col("_code")).alias("outcome"),
-                         "decided_seq", "decided_ts")
+    changes = session_outcome_updates(stream_table(spark, source, "session_polls", max_files_per_trigger), timeout_s)
     table = KeyedChangeTable(f"{work_dir}/alerts", ["session_id"], _ALERT_SCHEMA)
     _run(changes.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "failure_alert_stream")
@@ -148,23 +172,29 @@ _OUTCOME_SCHEMA = StructType([
 ])
 
 
-def run_statement_outcome_stream(spark: SparkSession, source: str, work_dir: str,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Statement outcomes kept current as statement polls arrive, upserted per statement.
-
-    A pending statement turns decided when a deciding poll arrives; a decided one keeps the
-    lowest-seq deciding poll, also when that poll arrives after another deciding poll.
-    """
-    polls = stream_table(spark, source, "statement_polls", max_files_per_trigger)
+def statement_outcome_updates(polls: DataFrame) -> DataFrame:
+    """Current outcome per statement; in update mode each micro-batch emits the statements
+    it changed. Every poll registers its statement (pending until decided); deciding polls
+    compete by seq."""
     decided = statement_decisions(polls).select(*STATEMENT_KEY, F.col("seq").alias("_dseq"),
                                                 F.struct("outcome", "text", "ename", "evalue").alias("_d"))
     every = polls.select(*STATEMENT_KEY, F.lit(None).cast("bigint").alias("_dseq"),
                          F.lit(None).cast(decided.schema["_d"].dataType).alias("_d"))
     agg = every.unionByName(decided).groupBy(*STATEMENT_KEY).agg(
         F.min("_dseq").alias("decided_seq"), F.min_by("_d", "_dseq").alias("_d"))
-    changes = agg.select(
+    return agg.select(
         *STATEMENT_KEY, F.coalesce(F.col("_d.outcome"), F.lit(PENDING)).alias("outcome"), "decided_seq",
         *[F.coalesce(F.col(f"_d.{c}"), F.lit("")).alias(c) for c in ("text", "ename", "evalue")])
+
+
+def run_statement_outcome_stream(spark: SparkSession, source: str, work_dir: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Statement outcomes kept current as statement polls arrive, upserted per statement.
+
+    A pending statement turns decided when a deciding poll arrives; a decided one keeps the
+    lowest-seq deciding poll, also when that poll arrives after another deciding poll.
+    """
+    changes = statement_outcome_updates(stream_table(spark, source, "statement_polls", max_files_per_trigger))
     table = KeyedChangeTable(f"{work_dir}/outcomes", STATEMENT_KEY, _OUTCOME_SCHEMA)
     _run(changes.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "statement_outcome_stream")
@@ -176,15 +206,19 @@ _LINE_SCHEMA = StructType([
 ])
 
 
+def log_store_updates(fetches: DataFrame) -> DataFrame:
+    """Current text per (session_id, line_no): the newest covering fetch (fetched_at, then
+    fetch_id) wins; in update mode each micro-batch emits the lines it changed."""
+    return log_lines(fetches).groupBy("session_id", "line_no").agg(
+        F.max_by("line", F.struct("fetched_at", "fetch_id")).alias("line"))
+
+
 def run_log_line_stream(spark: SparkSession, source: str, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored session logs kept current from log fetches as they arrive: per line number the
     text of the newest covering fetch (fetched_at, then fetch_id) wins, whatever the order
     in which fetches arrive."""
-    fetches = stream_table(spark, source, "log_pages", max_files_per_trigger)
-    lines = log_lines(fetches)
-    agg = lines.groupBy("session_id", "line_no").agg(
-        F.max_by("line", F.struct("fetched_at", "fetch_id")).alias("line"))
+    agg = log_store_updates(stream_table(spark, source, "log_pages", max_files_per_trigger))
     table = KeyedChangeTable(f"{work_dir}/lines", ["session_id", "line_no"], _LINE_SCHEMA)
     _run(agg.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "log_line_stream")
