@@ -31,9 +31,10 @@ def latest_session_state(polls: DataFrame) -> DataFrame:
 def session_state_durations(polls: DataFrame) -> DataFrame:
     """Seconds and polls per session and clean state ('unknown' for none), each poll lasting
     until the next poll of its session."""
-    distinct = once_per(polls, "poll_id").select(
-        "session_id", "seq", "ts", F.coalesce(clean_state(F.col("state")), F.lit("unknown")).alias("state"))
-    scanned = sequence_scan(distinct, "session_id", "seq", lead=["ts"])
+    rows = polls.select(
+        "poll_id", "session_id", "seq", "ts",
+        F.coalesce(clean_state(F.col("state")), F.lit("unknown")).alias("state"))
+    scanned = sequence_scan(rows, "session_id", "seq", lead=["ts"], distinct_on="poll_id")
     dur = F.coalesce(seconds_between(F.col("ts"), F.col("next_ts")), F.lit(0.0))
     return scanned.groupBy("session_id", "state").agg(
         F.sum(dur).alias("seconds"), F.count(F.lit(1)).alias("polls"))
@@ -41,9 +42,10 @@ def session_state_durations(polls: DataFrame) -> DataFrame:
 
 def state_transition_counts(polls: DataFrame) -> DataFrame:
     """Changes of clean state between consecutive known-state polls, per cluster."""
-    known = once_per(polls, "poll_id").select(
-        "session_id", "cluster", "seq", clean_state(F.col("state")).alias("state")).where(F.col("state").isNotNull())
-    scanned = sequence_scan(known, "session_id", "seq", lag=["state"])
+    known = polls.select(
+        "poll_id", "session_id", "cluster", "seq", clean_state(F.col("state")).alias("state")
+    ).where(F.col("state").isNotNull())
+    scanned = sequence_scan(known, "session_id", "seq", lag=["state"], distinct_on="poll_id")
     moves = scanned.where(F.col("prev_state").isNotNull() & (F.col("prev_state") != F.col("state")))
     return moves.groupBy("cluster", F.col("prev_state").alias("from_state"), F.col("state").alias("to_state")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -73,11 +75,12 @@ def late_poll_report(polls: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 def busy_episodes(polls: DataFrame) -> DataFrame:
     """Maximal runs of consecutive busy polls per session: first and last time, length."""
-    distinct = once_per(polls, "poll_id").select(
-        "session_id", "seq", "ts", (F.coalesce(clean_state(F.col("state")), F.lit("")) == "busy").alias("busy"))
+    rows = polls.select(
+        "poll_id", "session_id", "seq", "ts",
+        (F.coalesce(clean_state(F.col("state")), F.lit("")) == "busy").alias("busy"))
     # All polls of one run share the seq of the last non-busy poll before them (null for a
     # run that opens the session), carried forward by a running maximum.
-    carried = sequence_scan(distinct, "session_id", "seq",
+    carried = sequence_scan(rows, "session_id", "seq", distinct_on="poll_id",
                             running_max={"_run": F.when(~F.col("busy"), F.col("seq"))})
     runs = carried.where(F.col("busy"))
     return runs.groupBy("session_id", "_run").agg(

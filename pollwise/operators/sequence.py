@@ -68,6 +68,7 @@ def sequence_scan(
     running_sum: Mapping[str, Column] | None = None,
     running_max: Mapping[str, Column] | None = None,
     rows_per_bucket: int | None = None,
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """Add, per row and in ``order`` within ``key``:
 
@@ -76,17 +77,26 @@ def sequence_scan(
     * each ``running_sum`` name: sum of its expression over rows up to and including this one,
     * each ``running_max`` name: maximum of its expression over rows up to this one.
 
-    ``order`` must be a non-null integral column; rows with equal ``order`` in one key are
-    taken in an arbitrary but fixed order. ``rows_per_bucket`` defaults to the session
-    setting ``pollwise.hotKeyRows``, else 2,000,000.
+    ``order`` must be a non-null integral column. Running sums and maxima allow equal
+    ``order`` values in one key (taken in an arbitrary order); ``lag`` and ``lead`` need
+    ``order`` unique within a key, apart from copies removed by ``distinct_on``.
+    ``rows_per_bucket`` defaults to the session setting ``pollwise.hotKeyRows``, else
+    2,000,000.
+
+    With ``distinct_on``, rows equal in that column are copies (same key and order) and are
+    kept once; the copies meet in the scan's own shuffle, so removing them costs no extra
+    exchange.
     """
     if rows_per_bucket is None:
         rows_per_bucket = hot_key_rows(df, DEFAULT_ROWS_PER_BUCKET)
     sums = dict(running_sum or {})
     maxes = dict(running_max or {})
-    base = _assign_buckets(df, key, order, rows_per_bucket)
+    bucketed = _assign_buckets(df, key, order, rows_per_bucket)
     for name, expr in {**sums, **maxes}.items():
-        base = base.withColumn(f"__sq_v_{name}", expr)
+        bucketed = bucketed.withColumn(f"__sq_v_{name}", expr)
+    base = bucketed
+    if distinct_on:
+        base = base.repartition(key, _BUCKET).dropDuplicates([key, _BUCKET, distinct_on])
 
     w = Window.partitionBy(key, _BUCKET).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -101,15 +111,30 @@ def sequence_scan(
     for name in maxes:
         scanned = scanned.withColumn(f"__sq_in_{name}", F.max(f"__sq_v_{name}").over(upto))
 
-    # One summary row per bucket: its first-row values, last-row values and totals.
-    edge_aggs = [F.max(F.when(F.col(_FIRST), F.lit(1))).alias("__sq_has")]
-    for c in lead:
-        edge_aggs.append(F.max_by(F.col(c), F.when(F.col(_FIRST), F.col(order))).alias(f"__sq_first_{c}"))
-    for c in lag:
-        edge_aggs.append(F.max_by(F.col(c), F.when(F.col(_LAST), F.col(order))).alias(f"__sq_last_{c}"))
-    for name in list(sums) + list(maxes):
-        edge_aggs.append(F.max_by(F.col(f"__sq_in_{name}"), F.when(F.col(_LAST), F.col(order))).alias(f"__sq_tot_{name}"))
-    edges = scanned.where(F.col(_FIRST) | F.col(_LAST)).groupBy(key, _BUCKET).agg(*edge_aggs)
+    # One summary row per bucket: its first-row values, last-row values and totals. Copies
+    # change none of these except sums, so unless copies must be summed away the summary is
+    # a map-side aggregate of the bucketed rows and moves only a few rows per bucket.
+    if not (distinct_on and sums):
+        edge_aggs = [F.count(F.lit(1)).alias("__sq_rows")]
+        for c in lead:
+            edge_aggs.append(F.min_by(F.col(c), F.col(order)).alias(f"__sq_first_{c}"))
+        for c in lag:
+            edge_aggs.append(F.max_by(F.col(c), F.col(order)).alias(f"__sq_last_{c}"))
+        for name in sums:
+            edge_aggs.append(F.sum(f"__sq_v_{name}").alias(f"__sq_tot_{name}"))
+        for name in maxes:
+            edge_aggs.append(F.max(f"__sq_v_{name}").alias(f"__sq_tot_{name}"))
+        edges = bucketed.groupBy(key, _BUCKET).agg(*edge_aggs)
+    else:
+        edge_aggs = [F.max(F.when(F.col(_FIRST), F.lit(1))).alias("__sq_has")]
+        for c in lead:
+            edge_aggs.append(F.max_by(F.col(c), F.when(F.col(_FIRST), F.col(order))).alias(f"__sq_first_{c}"))
+        for c in lag:
+            edge_aggs.append(F.max_by(F.col(c), F.when(F.col(_LAST), F.col(order))).alias(f"__sq_last_{c}"))
+        for name in list(sums) + list(maxes):
+            edge_aggs.append(F.max_by(F.col(f"__sq_in_{name}"), F.when(F.col(_LAST), F.col(order)))
+                             .alias(f"__sq_tot_{name}"))
+        edges = scanned.where(F.col(_FIRST) | F.col(_LAST)).groupBy(key, _BUCKET).agg(*edge_aggs)
 
     wb = Window.partitionBy(key).orderBy(_BUCKET)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
