@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollwise.functions import clean_state, seconds_between, utc_date, utc_floor
+from pollwise.functions import clean_state, seconds_between, utc_date
 from pollwise.operators.sequence import sequence_scan
 from pollwise.schemas import SESSION_STATES, STATEMENT_STATES, TERMINAL_SESSION_STATES
 from pollwise.sources import once_per
@@ -178,5 +178,5 @@ def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFra
 __all__ = [
     "latest_session_state", "session_state_durations", "state_transition_counts", "session_lifetimes",
     "late_poll_report", "busy_episodes", "concurrent_sessions_peak", "state_value_audit",
-    "orphan_poll_sessions", "listing_poll_reconciliation", "utc_floor",
+    "orphan_poll_sessions", "listing_poll_reconciliation",
 ]

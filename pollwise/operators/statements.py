@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwise.functions import count_occurrences, error_template, seconds_between, utc_date
+from pollwise.functions import clean_state, count_occurrences, error_template, seconds_between, utc_date
 from pollwise.schemas import ABORTED, CODE_ERROR, OK, PENDING, STATEMENT_ABORT_STATES
 
 KEY = ["session_id", "statement_id"]
@@ -154,8 +154,6 @@ def job_run_report(readiness: DataFrame, outcomes: DataFrame) -> DataFrame:
 def statement_queue_wait(polls: DataFrame) -> DataFrame:
     """Seconds each statement waited before it started: from its first poll to its first
     poll (by seq) whose cleaned state is known and not 'waiting'; null if it never started."""
-    from pollwise.functions import clean_state
-
     st = clean_state(F.col("state"))
     marked = polls.select(*KEY, "seq", "ts", F.when(st.isNotNull() & (st != "waiting"), F.col("seq")).alias("_s"))
     agg = marked.groupBy(*KEY).agg(F.min("ts").alias("submitted"), F.min_by("ts", "_s").alias("started"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pollwise.operators import catalog as C
 from pollwise.plans import inputs
-from pollwise.sources import read_table
+from pollwise.sources import listing_entries, once_per, parse_listing_pages, read_table
 
 
 def _name(spark: SparkSession, table: str) -> str:
@@ -72,8 +72,6 @@ def sql_poll_counts(spark: SparkSession, base: str, cluster: str = "edge-a") ->
 def listing_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Validate listing replies: malformed ones go to a quarantine table (page_id, body),
     and every session object of a valid reply becomes a row of the snapshot table."""
-    from pollwise.sources import listing_entries, once_per, parse_listing_pages
-
     parsed = parse_listing_pages(read_table(spark, base, "listing_pages"))
     quarantine = once_per(parsed.where(~F.col("valid")).select("page_id", "body"), "page_id")
     snapshot = listing_entries(parsed).select(

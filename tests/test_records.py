@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from pollwise.operators import listing as L
 from pollwise.operators import logs as G
