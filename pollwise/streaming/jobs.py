@@ -151,7 +151,8 @@ def session_outcome_updates(polls: DataFrame, timeout_s: int = DEFAULT_START_TIM
 
 def run_failure_alert_stream(spark: SparkSession, source: str, work_dir: str,
                              timeout_s: int = DEFAULT_START_TIMEOUT_S,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             compact_every: int | None = 200) -> DataFrame:
     """One alert per session whose start failed or timed out, kept current as polls arrive.
 
     The per-session aggregate lives in the state store; every micro-batch upserts the
@@ -159,7 +160,7 @@ def run_failure_alert_stream(spark: SparkSession, source: str, work_dir: str,
     an alert whose session turns out ready is withdrawn.
     """
     changes = session_outcome_updates(stream_table(spark, source, "session_polls", max_files_per_trigger), timeout_s)
-    table = KeyedChangeTable(f"{work_dir}/alerts", ["session_id"], _ALERT_SCHEMA)
+    table = KeyedChangeTable(f"{work_dir}/alerts", ["session_id"], _ALERT_SCHEMA, compact_every)
     _run(changes.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "failure_alert_stream")
     return table.read(spark).where(F.col("outcome").isin(FAILED, TIMEOUT))
@@ -188,14 +189,15 @@ def statement_outcome_updates(polls: DataFrame) -> DataFrame:
 
 
 def run_statement_outcome_stream(spark: SparkSession, source: str, work_dir: str,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 compact_every: int | None = 200) -> DataFrame:
     """Statement outcomes kept current as statement polls arrive, upserted per statement.
 
     A pending statement turns decided when a deciding poll arrives; a decided one keeps the
     lowest-seq deciding poll, also when that poll arrives after another deciding poll.
     """
     changes = statement_outcome_updates(stream_table(spark, source, "statement_polls", max_files_per_trigger))
-    table = KeyedChangeTable(f"{work_dir}/outcomes", STATEMENT_KEY, _OUTCOME_SCHEMA)
+    table = KeyedChangeTable(f"{work_dir}/outcomes", STATEMENT_KEY, _OUTCOME_SCHEMA, compact_every)
     _run(changes.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "statement_outcome_stream")
     return table.read(spark)
@@ -214,12 +216,13 @@ def log_store_updates(fetches: DataFrame) -> DataFrame:
 
 
 def run_log_line_stream(spark: SparkSession, source: str, work_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        compact_every: int | None = 200) -> DataFrame:
     """Stored session logs kept current from log fetches as they arrive: per line number the
     text of the newest covering fetch (fetched_at, then fetch_id) wins, whatever the order
     in which fetches arrive."""
     agg = log_store_updates(stream_table(spark, source, "log_pages", max_files_per_trigger))
-    table = KeyedChangeTable(f"{work_dir}/lines", ["session_id", "line_no"], _LINE_SCHEMA)
+    table = KeyedChangeTable(f"{work_dir}/lines", ["session_id", "line_no"], _LINE_SCHEMA, compact_every)
     _run(agg.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "log_line_stream")
     return table.read(spark)

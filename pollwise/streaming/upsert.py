@@ -6,6 +6,12 @@ state, so a replay can only add identical copies to its own folder; nothing is e
 deleted. The table's current content is, per key, the row of the latest batch that wrote
 it, which also collapses such copies. A restart therefore neither loses nor repeats
 changes.
+
+Every ``compact_every`` batches the current content is also written as a snapshot to
+``<path>_snapshots/upto=<id>``. A read then takes the latest snapshot and only the batch
+folders after it (partition pruning skips the older ones), so its cost stays bounded however
+long the stream runs. Older folders are left in place for the retention policy of the
+storage to handle.
 """
 
 from __future__ import annotations
@@ -17,28 +23,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _BATCH = "batch"
+_UPTO = "upto"
+
+
+def _is_missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
 class KeyedChangeTable:
-    def __init__(self, path: str, key: Sequence[str], schema: StructType):
+    def __init__(self, path: str, key: Sequence[str], schema: StructType, compact_every: int | None = 200):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.key = list(key)
         self.schema = schema
+        self.compact_every = compact_every
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the rows a micro-batch changed."""
+        """Store the rows a micro-batch changed, compacting every ``compact_every`` batches."""
         changes.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.path}/{_BATCH}={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(changes.sparkSession, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current rows: per key, the version written by the latest batch."""
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the content as of batch ``upto`` as a snapshot."""
+        current = self._resolve(self._versions(spark, upto=upto))
+        current.write.mode("append").parquet(f"{self.snapshots}/{_UPTO}={upto}")
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        try:
+            marks = spark.read.schema(StructType(list(self.schema.fields) + [StructField(_UPTO, LongType())])
+                                      ).parquet(self.snapshots)
+        except Exception as err:
+            if not _is_missing(err):
+                raise
+            return None
+        if upto is not None:
+            marks = marks.where(F.col(_UPTO) <= upto)
+        return marks.agg(F.max(_UPTO)).first()[0]
+
+    def _versions(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         schema = StructType(list(self.schema.fields) + [StructField(_BATCH, LongType())])
+        base = self._latest_snapshot(spark, upto)
         try:
-            versions = spark.read.schema(schema).parquet(self.path)
-        except Exception as err:  # no batch has been written yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            changes = spark.read.schema(schema).parquet(self.path)
+        except Exception as err:
+            if not _is_missing(err):
                 raise
-            return spark.createDataFrame([], self.schema)
+            changes = spark.createDataFrame([], schema)
+        if base is not None:
+            changes = changes.where(F.col(_BATCH) > base)
+        if upto is not None:
+            changes = changes.where(F.col(_BATCH) <= upto)
+        if base is None:
+            return changes
+        snapshot = spark.read.parquet(f"{self.snapshots}/{_UPTO}={base}").select(
+            *self.schema.fieldNames(), F.lit(base).cast("bigint").alias(_BATCH))
+        return snapshot.unionByName(changes)
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.key]
-        latest = versions.groupBy(*self.key).agg(
-            F.max_by(F.struct(*values), F.col(_BATCH)).alias("_v"))
+        latest = versions.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("_v"))
         return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current rows: per key, the version written by the latest batch."""
+        return self._resolve(self._versions(spark))

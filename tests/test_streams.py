@@ -93,24 +93,28 @@ def test_session_readiness_stream_restart(spark, tmp_path):
 
 def test_failure_alert_stream_restart(spark, tmp_path):
     second, third = run_in_two_parts(
-        tmp_path, "session_polls", lambda s, w: jobs.run_failure_alert_stream(spark, s, w, max_files_per_trigger=1))
+        tmp_path, "session_polls",
+        lambda s, w: jobs.run_failure_alert_stream(spark, s, w, max_files_per_trigger=1, compact_every=3), parts=8)
+    assert (tmp_path / "work" / "alerts_snapshots").exists()
     check(spark, second, "failure_alert_stream")
     same(second, third)
 
 
-@pytest.mark.parametrize("reverse", [False, True])
-def test_statement_outcome_stream_restart(spark, tmp_path, reverse):
+@pytest.mark.parametrize("reverse,compact_every", [(False, 200), (True, 200), (True, 2)])
+def test_statement_outcome_stream_restart(spark, tmp_path, reverse, compact_every):
     second, third = run_in_two_parts(
         tmp_path, "statement_polls",
-        lambda s, w: jobs.run_statement_outcome_stream(spark, s, w, max_files_per_trigger=1), reverse=reverse)
+        lambda s, w: jobs.run_statement_outcome_stream(spark, s, w, max_files_per_trigger=1,
+                                                       compact_every=compact_every), reverse=reverse)
     check(spark, second, "statement_outcome_stream")
     same(second, third)
 
 
-@pytest.mark.parametrize("reverse", [False, True])
-def test_log_line_stream_restart(spark, tmp_path, reverse):
+@pytest.mark.parametrize("reverse,compact_every", [(False, 200), (True, 200), (False, 2)])
+def test_log_line_stream_restart(spark, tmp_path, reverse, compact_every):
     second, third = run_in_two_parts(
-        tmp_path, "log_pages", lambda s, w: jobs.run_log_line_stream(spark, s, w, max_files_per_trigger=1),
-        reverse=reverse)
+        tmp_path, "log_pages",
+        lambda s, w: jobs.run_log_line_stream(spark, s, w, max_files_per_trigger=1, compact_every=compact_every),
+        parts=6, reverse=reverse)
     check(spark, second, "log_line_stream")
     same(second, third)
