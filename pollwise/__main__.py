@@ -1,6 +1,6 @@
 """Run one named job and write its result as Parquet.
 
-    spark-submit --py-files pollwise.zip -m pollwise session_readiness /data/monitor /data/out/readiness
+    spark-submit --py-files pollwise.zip pollwise/__main__.py session_readiness /data/monitor /data/out/readiness
     python -m pollwise --list
 """
 
