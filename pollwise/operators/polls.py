@@ -131,11 +131,15 @@ def state_value_audit(session_polls: DataFrame, statement_polls: DataFrame) -> D
 
 
 def orphan_poll_sessions(polls: DataFrame, entries: DataFrame) -> DataFrame:
-    """Polled sessions whose id no listing entry carries: cluster and distinct polls."""
+    """Polled sessions whose id no listing entry carries: cluster and distinct polls.
+
+    Polls are reduced to one row per session (with a map-side partial step) before the
+    anti-join, so a session with a large share of the polls does not land in one task.
+    """
     listed = entries.where(F.col("id").isNotNull()).select(F.col("id").alias("session_id")).distinct()
-    orphans = polls.join(listed, on="session_id", how="left_anti")
-    return orphans.groupBy("session_id").agg(
+    per_session = polls.groupBy("session_id").agg(
         F.min("cluster").alias("cluster"), F.countDistinct("poll_id").alias("polls"))
+    return per_session.join(listed, on="session_id", how="left_anti")
 
 
 def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFrame:
