@@ -150,18 +150,23 @@ def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFra
     maximum carries the latest poll (time, state) forward to each entry, which is an exact
     as-of join without pairing every entry with every poll.
     """
-    poll_events = once_per(polls, "poll_id").select(
+    poll_events = polls.select(
         F.col("session_id"), F.col("cluster"), F.unix_micros("ts").alias("_t"), F.lit(0).alias("_kind"),
+        F.struct(F.lit(0).cast("bigint").alias("a"), F.col("poll_id").alias("b"), F.lit(0).alias("c")).alias("_uid"),
         F.struct(F.unix_micros("ts").alias("t"), F.col("seq").alias("seq"),
                  clean_state(F.col("state")).alias("state")).alias("_poll"),
         F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("listed_state"))
     entry_events = entries.where(F.col("id").isNotNull()).select(
         F.col("id").alias("session_id"), F.col("cluster"), F.unix_micros("fetched_at").alias("_t"),
-        F.lit(1).alias("_kind"), F.lit(None).cast(poll_events.schema["_poll"].dataType).alias("_poll"),
+        F.lit(1).alias("_kind"),
+        F.struct(F.lit(1).cast("bigint").alias("a"), F.col("page_id").alias("b"), F.col("pos").alias("c")).alias("_uid"),
+        F.lit(None).cast(poll_events.schema["_poll"].dataType).alias("_poll"),
         "page_id", "pos", "fetched_at", F.col("state").alias("listed_state"))
+    # Re-delivered polls share their poll_id; entries are unique per (page_id, pos). The
+    # copies are dropped inside the scan's own shuffle.
     events = poll_events.unionByName(entry_events).withColumn("_o", F.col("_t") * 2 + F.col("_kind"))
-    scanned = sequence_scan(events, "session_id", "_o", running_max={"_last": F.col("_poll")})
+    scanned = sequence_scan(events, "session_id", "_o", running_max={"_last": F.col("_poll")}, distinct_on="_uid")
     listed = scanned.where(F.col("_kind") == 1)
     listed_clean = F.coalesce(clean_state(F.col("listed_state")), F.lit("unknown"))
     polled_clean = F.coalesce(F.col("_last.state"), F.lit("unknown"))

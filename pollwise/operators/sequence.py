@@ -26,6 +26,7 @@ _P = "__sq_"
 _BUCKET = _P + "bucket"
 _FIRST = _P + "first"
 _LAST = _P + "last"
+_HOT = _P + "hot"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Session setting that overrides the default: rows a key may hold before it is split.
@@ -55,7 +56,8 @@ def _assign_buckets(df: DataFrame, key: str, order: str, rows_per_bucket: int) -
     joined = df.join(F.broadcast(hot), on=key, how="left")
     bucket = F.when(F.col("__sq_width").isNull(), F.lit(0).cast("bigint")).otherwise(
         F.floor((F.col(order) - F.col("__sq_lo")) / F.col("__sq_width")).cast("bigint"))
-    return joined.withColumn(_BUCKET, bucket).drop("__sq_lo", "__sq_width")
+    return joined.withColumn(_BUCKET, bucket).withColumn(_HOT, F.col("__sq_width").isNotNull()).drop(
+        "__sq_lo", "__sq_width")
 
 
 def sequence_scan(
@@ -85,7 +87,8 @@ def sequence_scan(
 
     With ``distinct_on``, rows equal in that column are copies (same key and order) and are
     kept once; the copies meet in the scan's own shuffle, so removing them costs no extra
-    exchange.
+    exchange, and grouping them by (key, bucket, order, id) leaves the rows sorted the way
+    the window needs.
     """
     if rows_per_bucket is None:
         rows_per_bucket = hot_key_rows(df, DEFAULT_ROWS_PER_BUCKET)
@@ -96,7 +99,7 @@ def sequence_scan(
         bucketed = bucketed.withColumn(f"__sq_v_{name}", expr)
     base = bucketed
     if distinct_on:
-        base = base.repartition(key, _BUCKET).dropDuplicates([key, _BUCKET, distinct_on])
+        base = base.repartition(key, _BUCKET).dropDuplicates([key, _BUCKET, order, distinct_on])
 
     w = Window.partitionBy(key, _BUCKET).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -111,9 +114,11 @@ def sequence_scan(
     for name in maxes:
         scanned = scanned.withColumn(f"__sq_in_{name}", F.max(f"__sq_v_{name}").over(upto))
 
-    # One summary row per bucket: its first-row values, last-row values and totals. Copies
-    # change none of these except sums, so unless copies must be summed away the summary is
-    # a map-side aggregate of the bucketed rows and moves only a few rows per bucket.
+    # One summary row per bucket of a hot key: its first-row values, last-row values and
+    # totals. A key that was not split has one bucket and needs no carry. Copies change
+    # none of these except sums, so unless copies must be summed away the summary is a
+    # map-side aggregate of the hot rows and moves only a few rows per bucket.
+    hot_rows = bucketed.where(F.col(_HOT))
     if not (distinct_on and sums):
         edge_aggs = [F.count(F.lit(1)).alias("__sq_rows")]
         for c in lead:
@@ -124,7 +129,7 @@ def sequence_scan(
             edge_aggs.append(F.sum(f"__sq_v_{name}").alias(f"__sq_tot_{name}"))
         for name in maxes:
             edge_aggs.append(F.max(f"__sq_v_{name}").alias(f"__sq_tot_{name}"))
-        edges = bucketed.groupBy(key, _BUCKET).agg(*edge_aggs)
+        edges = hot_rows.groupBy(key, _BUCKET).agg(*edge_aggs)
     else:
         edge_aggs = [F.max(F.when(F.col(_FIRST), F.lit(1))).alias("__sq_has")]
         for c in lead:
@@ -134,7 +139,7 @@ def sequence_scan(
         for name in list(sums) + list(maxes):
             edge_aggs.append(F.max_by(F.col(f"__sq_in_{name}"), F.when(F.col(_LAST), F.col(order)))
                              .alias(f"__sq_tot_{name}"))
-        edges = scanned.where(F.col(_FIRST) | F.col(_LAST)).groupBy(key, _BUCKET).agg(*edge_aggs)
+        edges = scanned.where(F.col(_HOT) & (F.col(_FIRST) | F.col(_LAST))).groupBy(key, _BUCKET).agg(*edge_aggs)
 
     wb = Window.partitionBy(key).orderBy(_BUCKET)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -152,7 +157,9 @@ def sequence_scan(
         carry_cols.append(F.lit(None).alias("__sq_carry_none"))
     carries = edges.select(*carry, *carry_cols)
 
-    out = scanned.join(carries, on=[key, _BUCKET], how="left")
+    # Hot keys have at most 2 * rows / rows_per_bucket buckets in all, so the carries are
+    # broadcast and the scanned rows stay where the window left them.
+    out = scanned.join(F.broadcast(carries), on=[key, _BUCKET], how="left")
     for c in lag:
         out = out.withColumn(f"prev_{c}", F.when(F.col(_FIRST), F.col(f"__sq_carry_prev_{c}"))
                              .otherwise(F.col(f"__sq_in_prev_{c}")))
