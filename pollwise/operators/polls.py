@@ -170,7 +170,7 @@ def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFra
     listed = scanned.where(F.col("_kind") == 1)
     listed_clean = F.coalesce(clean_state(F.col("listed_state")), F.lit("unknown"))
     polled_clean = F.coalesce(F.col("_last.state"), F.lit("unknown"))
-    verdict = (
+    finding = (
         F.when(F.col("_last").isNull(), F.lit("no_poll_yet"))
         .when(listed_clean == polled_clean, F.lit("agree"))
         .otherwise(F.lit("disagree"))
@@ -180,8 +180,8 @@ def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFra
         F.col("listed_state"), F.col("_last.state").alias("polled_state"),
         F.timestamp_micros(F.col("_last.t")).alias("polled_at"),
         ((F.col("_t") - F.col("_last.t")) / F.lit(1_000_000.0)).alias("poll_age_s"),
-        verdict.alias("verdict"))
-    return report.where(F.col("verdict") != "agree")
+        finding.alias("finding"))
+    return report.where(F.col("finding") != "agree")
 
 
 __all__ = [

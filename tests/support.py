@@ -1,4 +1,4 @@
-"""Helpers for comparing a job's DataFrame with reference SQL run in DuckDB."""
+"""Helpers for comparing a job's DataFrame with DuckDB SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None
 

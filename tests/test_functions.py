@@ -25,6 +25,7 @@ def python_template(text):
     return re.sub(r"[0-9]+", "#", masked)
 
 
+# Saved-id file contents made up for the test, including damaged ones.
 SAVED_TEXTS = [
     "12", " 26 ", "166\n", "-1", "+7", "0", "1.5", "39.5", "abc", "", "   ", "\t\n", "1_000", "1__0", "_1", "1_",
     "١٢", "٣_٤", "१२३", "𝟙𝟚", "12a", "- 1", "٠", "99999999999999999999", " 12 ", "​1",
@@ -60,6 +61,7 @@ def test_problem_labels(spark):
     assert got == ["blank", "blank", "not_integer", "not_integer", None, None]
 
 
+# Error messages made up for the test.
 ERRORS = [
     "name 'x' is not defined", "Table `db`.`t` not found at line 42", "it's 3 o'clock 'a'", "no quotes 123abc45",
     "unpaired ` backtick 7", "''", "`a'b` then 'c`d'", "über 'ß' 12", "", "a'b\nc'd 9",
@@ -81,6 +83,7 @@ def test_clean_state_and_first_set(spark):
 
 
 def test_log_level(spark):
+    # Log lines made up for the test.
     lines = ["26/03/01 10:00:00 INFO Executor: ok", "26/03/01 10:00:00 ERROR x", "26/03/01 10:00:00 WARNING x",
              "26/03/01 10:00:00 INFO", "x 26/03/01 10:00:00 INFO y", "", "26/3/01 10:00:00 INFO y",
              "٢٦/03/01 10:00:00 INFO y", "26/03/01 10:00:00 FATAL boom"]

@@ -28,11 +28,13 @@ def test_listing_bodies_without_sessions_give_no_rows(spark):
 
 
 def test_malformed_bodies_are_flagged(spark):
+    # Broken replies made up for the test: empty, cut-off and an HTML error page.
     parsed = parse_listing_pages(pages(spark, ["", "{bad", "<html><body>502</body></html>", '{"sessions": [{"id": 1}']))
     assert [r.valid for r in parsed.orderBy("page_id").collect()] == [False] * 4
 
 
 def test_listing_fields_and_fallbacks(spark):
+    # Session objects and user names made up for the test.
     sessions = [
         {"id": 1, "appId": "", "appInfo": {"applicationId": "a1"}, "proxyUserName": "ann", "state": "IDLE", "x": 1},
         {"id": "2", "appId": "app2", "owner": "", "proxyUser": "bob", "kind": "pyspark"},
@@ -62,6 +64,7 @@ def test_latest_session_ignores_state(spark):
 
 
 def test_resolution_order(spark):
+    # Requests made up for the test.
     requests = spark.createDataFrame(
         [(1, T0, "u", 0, 5, None, None), (2, T0, "u", None, None, "1.5", " 12 "), (3, T0, "nobody", None, None, None, None),
          (4, T0, "u", None, None, "", None), (5, T0, None, None, None, None, None)],
@@ -110,6 +113,7 @@ def stmt_polls(spark, rows):
 
 
 def test_statement_rules(spark):
+    # Statement polls and error texts made up for the test.
     rows = [
         (1, 1, "available", "", None, None),
         (2, 1, "available", None, "boom", None),
@@ -124,6 +128,7 @@ def test_statement_rules(spark):
 
 
 def test_log_lines_and_excerpts(spark, hot_keys):
+    # Log fetches made up for the test.
     fetches = spark.createDataFrame(
         [(1, 7, T0, 0, 2, ["a", ""]), (2, 8, T0, 0, 0, None), (3, 9, T0, 5, 9, ["x", "y", "x", "z"]),
          (4, 9, T0 + dt.timedelta(seconds=1), 6, 9, ["Y"])],

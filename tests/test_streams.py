@@ -51,7 +51,7 @@ def run_in_two_parts(tmp_path, table, runner, parts=4, reverse=False):
 
 
 def check(spark, df, name, where=None):
-    sql = support.reference_sql(name)
+    sql = support.expected_sql(name)
     if where:
         sql = f"SELECT * FROM ({sql}) WHERE {where}"
         df = df.where(where)
