@@ -187,5 +187,39 @@ def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFra
 __all__ = [
     "latest_session_state", "session_state_durations", "state_transition_counts", "session_lifetimes",
     "late_poll_report", "busy_episodes", "concurrent_sessions_peak", "state_value_audit",
-    "orphan_poll_sessions", "listing_poll_reconciliation",
+    "orphan_poll_sessions", "listing_poll_reconciliation", "hourly_session_states",
 ]
+
+
+def hourly_session_states(polls: DataFrame) -> DataFrame:
+    """Live sessions per cluster, UTC hour start and state as of that instant.
+
+    A session is live from its start to its last poll, both included. At each hour start
+    it is live for, its state is the cleaned state of its latest known-state poll observed
+    at or before that instant ('unknown' when there is none yet). Hour probes and polls are
+    merged into one time-ordered scan per session, and a running maximum carries the
+    latest poll forward: an exact as-of lookup without pairing probes with polls.
+    """
+    hour_us = 3_600_000_000
+    life = polls.groupBy("session_id").agg(
+        F.min("cluster").alias("cluster"), F.min(F.unix_micros("started_at")).alias("_from"),
+        F.max(F.unix_micros("ts")).alias("_to"))
+    first_hour = F.col("_from") - F.pmod("_from", F.lit(hour_us)) + F.when(
+        F.pmod("_from", F.lit(hour_us)) == 0, F.lit(0)).otherwise(F.lit(hour_us))
+    last_hour = F.col("_to") - F.pmod("_to", F.lit(hour_us))
+    probes = life.where(first_hour <= last_hour).select(
+        "session_id", "cluster", F.explode(F.sequence(first_hour, last_hour, F.lit(hour_us))).alias("_t"),
+        F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_id"),
+        F.lit(None).cast("struct<t:bigint,seq:bigint,state:string>").alias("_poll"))
+    st = clean_state(F.col("state"))
+    known = polls.where(st.isNotNull()).select(
+        "session_id", "cluster", F.unix_micros("ts").alias("_t"), F.lit(0).alias("_kind"),
+        F.col("poll_id").alias("_id"),
+        F.struct(F.unix_micros("ts").alias("t"), F.col("seq").alias("seq"), st.alias("state")).alias("_poll"))
+    events = known.unionByName(probes).withColumn("_o", F.col("_t") * 2 + F.col("_kind")).withColumn(
+        "_uid", F.struct(F.col("_kind"), F.coalesce(F.col("_id"), F.col("_t"))))
+    scanned = sequence_scan(events, "session_id", "_o", running_max={"_last": F.col("_poll")}, distinct_on="_uid")
+    at_hour = scanned.where(F.col("_kind") == 1).select(
+        "cluster", F.timestamp_micros("_t").alias("hour"),
+        F.coalesce(F.col("_last.state"), F.lit("unknown")).alias("state"))
+    return at_hour.groupBy("cluster", "hour", "state").agg(F.count(F.lit(1)).alias("sessions"))

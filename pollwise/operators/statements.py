@@ -169,3 +169,17 @@ def session_statement_mix(outcomes: DataFrame) -> DataFrame:
 
     return outcomes.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("statements"), n(OK), n(CODE_ERROR), n(ABORTED), n(PENDING))
+
+
+def user_statement_summary(outcomes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per listed user (null for sessions never listed): sessions with statements,
+    statements, and how many ended with a code error or were aborted."""
+    users = registry.select(F.col("id").alias("session_id"), "user_name")
+    per_session = outcomes.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("outcome") == CODE_ERROR, F.lit(1))).alias("_e"),
+        F.count(F.when(F.col("outcome") == ABORTED, F.lit(1))).alias("_a"))
+    joined = per_session.join(users, on="session_id", how="left")
+    return joined.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("_n").alias("statements"),
+        F.sum("_e").alias("code_errors"), F.sum("_a").alias("aborted"))

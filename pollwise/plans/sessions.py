@@ -84,3 +84,8 @@ def concurrent_sessions_peak(spark: SparkSession, base: str) -> DataFrame:
 def state_value_audit(spark: SparkSession, base: str) -> DataFrame:
     """Raw state values of both poll tables, with known and exact flags."""
     return P.state_value_audit(inputs.polls(spark, base), inputs.statement_polls(spark, base))
+
+
+def hourly_session_states(spark: SparkSession, base: str) -> DataFrame:
+    """Live sessions per cluster, hour and state as of the hour start."""
+    return P.hourly_session_states(inputs.polls(spark, base))

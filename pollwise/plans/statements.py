@@ -69,3 +69,8 @@ def statement_queue_wait(spark: SparkSession, base: str) -> DataFrame:
 def session_statement_mix(spark: SparkSession, base: str) -> DataFrame:
     """Per session: statements by outcome."""
     return S.session_statement_mix(_outcomes(spark, base))
+
+
+def user_statement_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Statements, code errors and aborts per listed user."""
+    return S.user_statement_summary(_outcomes(spark, base), inputs.registry(spark, base))
