@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from pollwise.functions import clean_state
-from pollwise.operators.readiness import _decision_code, _outcome_label
+from pollwise.operators.readiness import start_decision_code, start_outcome_label
 from pollwise.operators.statements import KEY as STATEMENT_KEY
 from pollwise.operators.statements import statement_decisions
 from pollwise.schemas import (
@@ -101,7 +101,7 @@ def _readiness_aggregates(timeout_s: int):
 
 
 def _with_decision(polls: DataFrame, timeout_s: int) -> DataFrame:
-    return polls.withColumn("_code", _decision_code(timeout_s)).withColumn(
+    return polls.withColumn("_code", start_decision_code(timeout_s)).withColumn(
         "_dseq", F.when(F.col("_code").isNotNull(), F.col("seq")))
 
 
@@ -112,7 +112,7 @@ def session_readiness_updates(polls: DataFrame, timeout_s: int = DEFAULT_START_T
     decided = _with_decision(polls, timeout_s)
     agg = decided.withWatermark("started_at", delay).groupBy("session_id", "started_at").agg(
         *_readiness_aggregates(timeout_s))
-    return agg.select("session_id", "started_at", _outcome_label(F.col("_code")).alias("outcome"),
+    return agg.select("session_id", "started_at", start_outcome_label(F.col("_code")).alias("outcome"),
                       "decided_seq", "decided_ts")
 
 
@@ -145,7 +145,7 @@ def session_outcome_updates(polls: DataFrame, timeout_s: int = DEFAULT_START_TIM
     decided_ts); in update mode each micro-batch emits the sessions it changed."""
     agg = _with_decision(polls, timeout_s).groupBy("session_id").agg(
         F.min("cluster").alias("cluster"), *_readiness_aggregates(timeout_s))
-    return agg.select("session_id", "cluster", _outcome_label(F.col("_code")).alias("outcome"),
+    return agg.select("session_id", "cluster", start_outcome_label(F.col("_code")).alias("outcome"),
                       "decided_seq", "decided_ts")
 
 
