@@ -10,9 +10,12 @@ inside each bucket, and stitches bucket edges exactly:
 * a running sum continues from the total of earlier buckets;
 * a running maximum continues from the maximum of earlier buckets.
 
-Edge values come from one summary row per bucket, so the extra shuffles move only a few
-rows per bucket. Hot keys are found with one aggregation; the table of hot keys has at most
-``rows / rows_per_bucket`` rows, which bounds what is broadcast.
+Only keys that were split need edges. Their edge values come from one summary row per
+bucket, built by a map-side aggregate of the hot rows, so the extra shuffle moves a few rows
+per bucket. Hot keys are found with one aggregation: the table of hot keys has at most
+``rows / rows_per_bucket`` rows and the table of their bucket edges at most twice that,
+which bounds both broadcasts. A key that is not hot keeps one bucket and is scanned by a
+plain window, as before; when no key is hot, adaptive execution drops the extra joins.
 """
 
 from __future__ import annotations
