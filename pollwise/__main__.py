@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.list:
         for name, fn in jobs.items():
-            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
+            print(f"{name}: {' '.join((fn.__doc__ or '').split())}")
         return 0
     if not (args.job and args.tables and args.output):
         parser.error("job, tables and output are required")

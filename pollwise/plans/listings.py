@@ -12,27 +12,33 @@ from pollwise.plans import inputs
 
 
 def session_listing(spark: SparkSession, base: str) -> DataFrame:
-    """Sessions of each cluster's latest listing snapshot, as the listing command shows them."""
+    """Sessions of each cluster's latest listing snapshot (its newest 3-hour UTC slot of valid
+    replies), with id, state, kind, application and user as the listing command prints them."""
     return L.session_listing(inputs.listing_pages(spark, base), inputs.entries(spark, base))
 
 
 def session_registry_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Current-state table of sessions keyed by id, from each id's newest listing entry."""
+    """Current-state table of sessions keyed by id: the newest listing entry wins, with first and
+    last sighting and how many replies listed it. Any split or repetition of the replies gives
+    the same table."""
     return inputs.registry(spark, base)
 
 
 def sessions_owned_by(spark: SparkSession, base: str, user_name: str = "svc_reports") -> DataFrame:
-    """Listing entries whose effective owner is exactly ``user_name``."""
+    """Listing entries whose effective owner (owner, else proxyUser, else proxyUserName) is exactly
+    ``user_name``; case, accents and spaces matter."""
     return L.sessions_owned_by(inputs.entries(spark, base), user_name)
 
 
 def latest_session_per_user(spark: SparkSession, base: str) -> DataFrame:
-    """Highest listed session id of every effective owner."""
+    """Highest listed session id of every effective owner, in any state: the session the log
+    command falls back to for a user."""
     return L.latest_session_per_user(inputs.entries(spark, base))
 
 
 def session_kind_mix(spark: SparkSession, base: str) -> DataFrame:
-    """Known sessions per cluster and kind."""
+    """Known sessions per cluster and kind (pyspark, spark, sql, ...), from the current-state
+    table."""
     return L.session_kind_mix(inputs.registry(spark, base))
 
 
@@ -42,43 +48,50 @@ def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_users_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct owners per cluster over the whole listing history."""
+    """Estimated distinct owners per cluster over the whole listing history (HyperLogLog++, within
+    a few percent), with the exact number of owned entries."""
     return L.distinct_users_approx(inputs.entries(spark, base))
 
 
 def listing_page_completeness(spark: SparkSession, base: str) -> DataFrame:
-    """Missing pages and broken replies per listing snapshot."""
+    """Per listing snapshot: replies, malformed replies, the announced session total and the
+    positions received, to spot snapshots with missing pages."""
     return L.listing_page_completeness(inputs.listing_pages(spark, base), inputs.entries(spark, base))
 
 
 def snapshot_state_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Sessions per lower-cased state in every listing snapshot."""
+    """Distinct sessions per lower-cased state in every listing snapshot: a time series of cluster
+    load as the service reports it."""
     return L.snapshot_state_counts(inputs.entries(spark, base))
 
 
 def resolve_session_ids(spark: SparkSession, base: str) -> DataFrame:
-    """A session for every request from ranked sources."""
+    """A session for every request from ranked sources: command-line id, forced id, the two saved-
+    id files, then the user's latest listed session; unresolved when none applies."""
     latest = L.latest_session_per_user(inputs.entries(spark, base))
     return R.resolve_session_ids(inputs.requests(spark, base), latest)
 
 
 def resolution_source_counts(spark: SparkSession, base: str) -> DataFrame:
-    """How requests get their session."""
+    """Requests and distinct users per resolution source, to see how often users rely on saved ids
+    or the latest-session fallback."""
     return R.resolution_source_counts(resolve_session_ids(spark, base))
 
 
 def invalid_saved_ids(spark: SparkSession, base: str) -> DataFrame:
-    """Saved session-id texts that cannot be read, and why."""
+    """Saved session-id texts the resolver must skip, and why: blank, or not an integer."""
     return R.invalid_saved_ids(inputs.requests(spark, base))
 
 
 def attach_or_create_decision(spark: SparkSession, base: str) -> DataFrame:
-    """Whether each run reuses its saved session or creates a new one."""
+    """Whether each run reuses its saved session or creates a new one, and why: no saved id, never
+    listed, terminal, not idle, or idle."""
     return R.attach_or_create_decision(inputs.requests(spark, base), inputs.registry(spark, base))
 
 
 def orphan_poll_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Polled sessions that no listing ever shows."""
+    """Polled sessions that no listing ever shows, with their poll counts: a consistency check
+    between the two sources."""
     return _orphans(inputs.polls(spark, base), inputs.entries(spark, base))
 
 

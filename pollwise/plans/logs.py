@@ -33,12 +33,12 @@ def session_log_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_excerpt_head(spark: SparkSession, base: str) -> DataFrame:
-    """The first 2000 stored lines of each session."""
+    """The first 2000 stored lines of each session, as the debug dump requests them."""
     return G.log_excerpt(inputs.log_store(spark, base), DEFAULT_LOG_LINES, "head")
 
 
 def log_excerpt_tail(spark: SparkSession, base: str) -> DataFrame:
-    """The last 2000 stored lines of each session."""
+    """The last 2000 stored lines of each session, where a failure usually shows."""
     return G.log_excerpt(inputs.log_store(spark, base), DEFAULT_LOG_LINES, "tail")
 
 
@@ -48,17 +48,19 @@ def log_level_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_error_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Error and exception lines of every stored log."""
+    """Stored lines at level ERROR or FATAL, or mentioning an exception or an error."""
     return G.log_error_lines(inputs.log_store(spark, base))
 
 
 def application_ids_from_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Application ids each session's log mentions."""
+    """Cluster application ids each session's stored log mentions, with the first line and how many
+    lines mention each."""
     return G.application_ids_from_logs(inputs.log_store(spark, base))
 
 
 def log_fetch_coverage(spark: SparkSession, base: str) -> DataFrame:
-    """How much of each announced log was retrieved."""
+    """Per session: fetches, empty fetches, and how much of the announced log was retrieved or is
+    missing."""
     return G.log_fetch_coverage(inputs.log_fetches(spark, base), inputs.log_store(spark, base))
 
 

@@ -17,7 +17,8 @@ def _readiness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_readiness(spark: SparkSession, base: str) -> DataFrame:
-    """First deciding poll of every session start: ready, failed, timeout or pending."""
+    """First deciding poll of every session start (900 s timeout): ready, failed, timeout or
+    pending, with its seq and time."""
     return _readiness(spark, base).select(*READINESS_COLUMNS)
 
 
@@ -32,7 +33,7 @@ def start_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def readiness_daily_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Daily counts of start outcomes per cluster."""
+    """Sessions per UTC day of start, cluster and start outcome."""
     return Rd.readiness_daily_summary(_readiness(spark, base))
 
 
@@ -47,42 +48,47 @@ def top_failing_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_session_state(spark: SparkSession, base: str) -> DataFrame:
-    """Last known state, last poll time and poll count of every polled session."""
+    """Per polled session: last known cleaned state, time of the last poll and number of distinct
+    polls."""
     return P.latest_session_state(inputs.polls(spark, base))
 
 
 def session_state_durations(spark: SparkSession, base: str) -> DataFrame:
-    """Time each session spent in each state."""
+    """Seconds and polls per session and cleaned state, each poll lasting until the next one."""
     return P.session_state_durations(inputs.polls(spark, base))
 
 
 def state_transition_counts(spark: SparkSession, base: str) -> DataFrame:
-    """State changes between consecutive polls per cluster."""
+    """Changes of cleaned state between consecutive known-state polls, counted per cluster: how
+    sessions move through their life cycle."""
     return P.state_transition_counts(inputs.polls(spark, base))
 
 
 def session_lifetimes(spark: SparkSession, base: str) -> DataFrame:
-    """How long each session lived until its first terminal state."""
+    """For sessions seen ending: the first terminal state, when it was seen and seconds since the
+    start."""
     return P.session_lifetimes(inputs.polls(spark, base))
 
 
 def late_poll_report(spark: SparkSession, base: str) -> DataFrame:
-    """How late polls reach the table, per cluster and day."""
+    """Per cluster and UTC day: polls, polls more than an hour late, and the largest lag, to size
+    stream watermarks."""
     return P.late_poll_report(inputs.polls(spark, base))
 
 
 def busy_episodes(spark: SparkSession, base: str) -> DataFrame:
-    """Maximal runs of busy polls per session."""
+    """Maximal runs of consecutive busy polls per session, with first and last time and length."""
     return P.busy_episodes(inputs.polls(spark, base))
 
 
 def concurrent_sessions_peak(spark: SparkSession, base: str) -> DataFrame:
-    """Peak simultaneously live sessions per cluster and hour."""
+    """Peak number of simultaneously live sessions per cluster and UTC hour, for capacity planning."""
     return P.concurrent_sessions_peak(inputs.polls(spark, base))
 
 
 def state_value_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Raw state values of both poll tables, with known and exact flags."""
+    """Raw state values of both poll tables with counts, whether they are known states and whether
+    they are already clean."""
     return P.state_value_audit(inputs.polls(spark, base), inputs.statement_polls(spark, base))
 
 

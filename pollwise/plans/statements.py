@@ -30,12 +30,13 @@ def statement_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def error_name_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Error names of failed statements, with statement and session counts."""
+    """Error names of statements that failed in user code, with statement and session counts."""
     return S.error_name_counts(_outcomes(spark, base))
 
 
 def error_message_templates(spark: SparkSession, base: str) -> DataFrame:
-    """Error messages grouped into templates."""
+    """Error messages grouped into templates (quoted names become ?, digit runs become #), with
+    counts and an example."""
     return S.error_message_templates(_outcomes(spark, base))
 
 
@@ -45,7 +46,7 @@ def statement_output_search(spark: SparkSession, base: str, term: str = "Only Sh
 
 
 def repeated_code_submissions(spark: SparkSession, base: str) -> DataFrame:
-    """Source texts submitted as more than one statement."""
+    """Source texts submitted as two or more statements, to spot repeated and copy-pasted jobs."""
     return S.repeated_code_submissions(inputs.statement_polls(spark, base))
 
 
@@ -55,7 +56,7 @@ def largest_outputs_top_k(spark: SparkSession, base: str) -> DataFrame:
 
 
 def job_run_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per session: did it start, and how did its first statement end."""
+    """Per polled session: did it start, and how did its first statement end, as one status."""
     readiness = Rd.session_readiness(inputs.polls(spark, base), DEFAULT_START_TIMEOUT_S)
     return S.job_run_report(readiness, _outcomes(spark, base))
 

@@ -51,7 +51,7 @@ def ingest_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_poll_ingest(spark: SparkSession, source: str, work_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Load polls into a table: one row per poll_id with its state cleaned (lower-cased,
     trimmed); polls without a usable state go to ``<work_dir>/quarantine`` once each.
 
@@ -80,7 +80,7 @@ def hourly_poll_rates(polls: DataFrame, delay: str = "2 days") -> DataFrame:
 
 
 def run_poll_rate_stream(spark: SparkSession, source: str, work_dir: str, delay: str = "2 days",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Hourly polls and failure polls per cluster, one final row per window once the
     watermark on poll time passes the window's end."""
     out = hourly_poll_rates(stream_table(spark, source, "session_polls", max_files_per_trigger), delay)
@@ -118,7 +118,7 @@ def session_readiness_updates(polls: DataFrame, timeout_s: int = DEFAULT_START_T
 
 def run_session_readiness_stream(spark: SparkSession, source: str, work_dir: str,
                                  timeout_s: int = DEFAULT_START_TIMEOUT_S, delay: str = "2 days",
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Session readiness on polls as they arrive; a session's row is final and written once
     the watermark on session start passes it. Polls of an already written session are late
     and ignored."""
@@ -151,7 +151,7 @@ def session_outcome_updates(polls: DataFrame, timeout_s: int = DEFAULT_START_TIM
 
 def run_failure_alert_stream(spark: SparkSession, source: str, work_dir: str,
                              timeout_s: int = DEFAULT_START_TIMEOUT_S,
-                             max_files_per_trigger: int | None = None,
+                             max_files_per_trigger: int | None = 1000,
                              compact_every: int | None = 200) -> DataFrame:
     """One alert per session whose start failed or timed out, kept current as polls arrive.
 
@@ -189,7 +189,7 @@ def statement_outcome_updates(polls: DataFrame) -> DataFrame:
 
 
 def run_statement_outcome_stream(spark: SparkSession, source: str, work_dir: str,
-                                 max_files_per_trigger: int | None = None,
+                                 max_files_per_trigger: int | None = 1000,
                                  compact_every: int | None = 200) -> DataFrame:
     """Statement outcomes kept current as statement polls arrive, upserted per statement.
 
@@ -216,7 +216,7 @@ def log_store_updates(fetches: DataFrame) -> DataFrame:
 
 
 def run_log_line_stream(spark: SparkSession, source: str, work_dir: str,
-                        max_files_per_trigger: int | None = None,
+                        max_files_per_trigger: int | None = 1000,
                         compact_every: int | None = 200) -> DataFrame:
     """Stored session logs kept current from log fetches as they arrive: per line number the
     text of the newest covering fetch (fetched_at, then fetch_id) wins, whatever the order
