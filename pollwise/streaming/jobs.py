@@ -133,7 +133,7 @@ def run_session_readiness_stream(spark: SparkSession, source: str, work_dir: str
     return _empty_or_read(spark, out_dir, schema)
 
 
-_ALERT_SCHEMA = StructType([
+ALERT_SCHEMA = StructType([
     StructField("session_id", LongType()), StructField("cluster", StringType()),
     StructField("outcome", StringType()), StructField("decided_seq", LongType()),
     StructField("decided_ts", TimestampType()),
@@ -160,13 +160,13 @@ def run_failure_alert_stream(spark: SparkSession, source: str, work_dir: str,
     an alert whose session turns out ready is withdrawn.
     """
     changes = session_outcome_updates(stream_table(spark, source, "session_polls", max_files_per_trigger), timeout_s)
-    table = KeyedChangeTable(f"{work_dir}/alerts", ["session_id"], _ALERT_SCHEMA, compact_every)
+    table = KeyedChangeTable(f"{work_dir}/alerts", ["session_id"], ALERT_SCHEMA, compact_every)
     _run(changes.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "failure_alert_stream")
     return table.read(spark).where(F.col("outcome").isin(FAILED, TIMEOUT))
 
 
-_OUTCOME_SCHEMA = StructType([
+STATEMENT_OUTCOME_SCHEMA = StructType([
     StructField("session_id", LongType()), StructField("statement_id", LongType()),
     StructField("outcome", StringType()), StructField("decided_seq", LongType()),
     StructField("text", StringType()), StructField("ename", StringType()), StructField("evalue", StringType()),
@@ -197,13 +197,13 @@ def run_statement_outcome_stream(spark: SparkSession, source: str, work_dir: str
     lowest-seq deciding poll, also when that poll arrives after another deciding poll.
     """
     changes = statement_outcome_updates(stream_table(spark, source, "statement_polls", max_files_per_trigger))
-    table = KeyedChangeTable(f"{work_dir}/outcomes", STATEMENT_KEY, _OUTCOME_SCHEMA, compact_every)
+    table = KeyedChangeTable(f"{work_dir}/outcomes", STATEMENT_KEY, STATEMENT_OUTCOME_SCHEMA, compact_every)
     _run(changes.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "statement_outcome_stream")
     return table.read(spark)
 
 
-_LINE_SCHEMA = StructType([
+LOG_STORE_SCHEMA = StructType([
     StructField("session_id", LongType()), StructField("line_no", LongType()), StructField("line", StringType()),
 ])
 
@@ -222,7 +222,7 @@ def run_log_line_stream(spark: SparkSession, source: str, work_dir: str,
     text of the newest covering fetch (fetched_at, then fetch_id) wins, whatever the order
     in which fetches arrive."""
     agg = log_store_updates(stream_table(spark, source, "log_pages", max_files_per_trigger))
-    table = KeyedChangeTable(f"{work_dir}/lines", ["session_id", "line_no"], _LINE_SCHEMA, compact_every)
+    table = KeyedChangeTable(f"{work_dir}/lines", ["session_id", "line_no"], LOG_STORE_SCHEMA, compact_every)
     _run(agg.writeStream.outputMode("update").foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "log_line_stream")
     return table.read(spark)
