@@ -17,11 +17,17 @@ DEFAULT_DATABASE = "pollwise_work"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder of this application."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    return folder.rstrip("/")
+    """The cluster-wide checkpoint folder of this application.
+
+    It is the folder named by ``spark.checkpoint.dir``. Where that is unset, a folder under
+    the warehouse directory (the shared storage of managed tables) is made the checkpoint
+    folder.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_pollwise_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def use_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
