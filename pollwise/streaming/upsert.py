@@ -3,27 +3,28 @@
 Each micro-batch appends the new values of the keys it changed to ``<path>/batch=<id>``.
 A micro-batch replayed after a failure recomputes the same rows from the same offsets and
 state, so a replay can only add identical copies to its own folder; nothing is ever
-deleted. The table's current content is, per key, the row of the latest batch that wrote
-it, which also collapses such copies. A restart therefore neither loses nor repeats
-changes.
-
-Every ``compact_every`` batches the current content is also written as a snapshot to
-``<path>_snapshots/upto=<id>``. A read then takes the latest snapshot and only the batch
-folders after it (partition pruning skips the older ones), so its cost stays bounded however
-long the stream runs. Older folders are left in place for the retention policy of the
-storage to handle.
+deleted. The current content is, per key, the row of the latest batch that wrote it, which
+also collapses such copies. A restart therefore neither loses nor repeats changes.
+
+Every ``compact_every`` batches the current content is written as a snapshot with one row
+per key, into a folder of its own (``<path>_snapshots/upto=<id>/attempt=<uuid>``), and only
+then recorded in ``<path>_snapshot_marks``. A snapshot whose write failed has no mark and is
+never read. A read takes the latest marked snapshot, drops the keys changed after it (an
+anti-join against the few recent changes) and adds their newest rows, so only the recent
+batches are aggregated, however large the table grows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _BATCH = "batch"
-_UPTO = "upto"
+_MARKS = StructType([StructField("upto", LongType()), StructField("attempt", StringType())])
 
 
 def _is_missing(err: Exception) -> bool:
@@ -35,6 +36,7 @@ class KeyedChangeTable:
     def __init__(self, path: str, key: Sequence[str], schema: StructType, compact_every: int | None = 200):
         self.path = path.rstrip("/")
         self.snapshots = f"{self.path}_snapshots"
+        self.marks = f"{self.path}_snapshot_marks"
         self.key = list(key)
         self.schema = schema
         self.compact_every = compact_every
@@ -46,46 +48,50 @@ class KeyedChangeTable:
             self.compact(changes.sparkSession, batch_id)
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the content as of batch ``upto`` as a snapshot."""
-        current = self._resolve(self._versions(spark, upto=upto))
-        current.write.mode("append").parquet(f"{self.snapshots}/{_UPTO}={upto}")
+        """Write the content as of batch ``upto`` as a snapshot, then mark it complete."""
+        attempt = uuid.uuid4().hex
+        self._current(spark, upto).write.parquet(f"{self.snapshots}/upto={upto}/attempt={attempt}")
+        spark.createDataFrame([(upto, attempt)], _MARKS).write.mode("append").parquet(self.marks)
 
-    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current rows: per key, the version written by the latest batch."""
+        return self._current(spark, None)
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None):
         try:
-            marks = spark.read.schema(StructType(list(self.schema.fields) + [StructField(_UPTO, LongType())])
-                                      ).parquet(self.snapshots)
+            marks = spark.read.schema(_MARKS).parquet(self.marks)
         except Exception as err:
             if not _is_missing(err):
                 raise
             return None
         if upto is not None:
-            marks = marks.where(F.col(_UPTO) <= upto)
-        return marks.agg(F.max(_UPTO)).first()[0]
+            marks = marks.where(F.col("upto") <= upto)
+        return marks.orderBy(F.desc("upto"), "attempt").first()
 
-    def _versions(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+    def _changes(self, spark: SparkSession, after: int | None, upto: int | None) -> DataFrame:
         schema = StructType(list(self.schema.fields) + [StructField(_BATCH, LongType())])
-        base = self._latest_snapshot(spark, upto)
         try:
             changes = spark.read.schema(schema).parquet(self.path)
         except Exception as err:
             if not _is_missing(err):
                 raise
-            changes = spark.createDataFrame([], schema)
-        if base is not None:
-            changes = changes.where(F.col(_BATCH) > base)
+            return spark.createDataFrame([], schema)
+        if after is not None:
+            changes = changes.where(F.col(_BATCH) > after)
         if upto is not None:
             changes = changes.where(F.col(_BATCH) <= upto)
-        if base is None:
-            return changes
-        snapshot = spark.read.parquet(f"{self.snapshots}/{_UPTO}={base}").select(
-            *self.schema.fieldNames(), F.lit(base).cast("bigint").alias(_BATCH))
-        return snapshot.unionByName(changes)
+        return changes
 
-    def _resolve(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, changes: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.key]
-        latest = versions.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("_v"))
+        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("_v"))
         return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current rows: per key, the version written by the latest batch."""
-        return self._resolve(self._versions(spark))
+    def _current(self, spark: SparkSession, upto: int | None) -> DataFrame:
+        snap = self._latest_snapshot(spark, upto)
+        recent = self._newest(self._changes(spark, snap.upto if snap else None, upto))
+        if snap is None:
+            return recent
+        base = spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={snap.upto}/attempt={snap.attempt}")
+        kept = base.join(recent.select(*self.key), on=self.key, how="left_anti")
+        return kept.unionByName(recent)
