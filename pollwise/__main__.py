@@ -17,7 +17,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pollwise", description="Run a pollwise job over a folder of record tables.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), help="job name")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
+    parser.add_argument("output", nargs="?", help="where to write the result as Parquet; must not exist yet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"pollwise-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    jobs[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     return 0
 
 
