@@ -1,5 +1,6 @@
 """Merge laws of the keyed tables, and bounds of the approximate jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import support
@@ -35,8 +36,9 @@ def test_registry_merge_is_order_and_repeat_free(spark):
     assert rows_of(L.session_registry(merged)) == once
 
 
-def test_distinct_users_estimate_is_close(spark):
-    folder = support.data_dir("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_users_estimate_is_close(spark, scale):
+    folder = support.data_dir(scale)
     got = {r.cluster: (r.users, r.entries) for r in listings.distinct_users_approx(spark, folder).collect()}
     entries = listing_entries(parse_listing_pages(spark.read.parquet(f"{folder}/listing_pages.parquet")))
     owner = L.effective_owner(entries)
