@@ -25,23 +25,28 @@ def _nonempty(c):
     return c.isNotNull() & (c != "")
 
 
-def statement_decisions(polls: DataFrame) -> DataFrame:
-    """Deciding polls only: key, seq, ts, outcome, text, ename, evalue ('' defaults)."""
+def decision_columns():
+    """Per statement poll: (decides, outcome, text, ename, evalue), the last four with ''
+    defaults. ``decides`` is true for polls whose state is final."""
     out = F.col("output")
     ename, evalue = out.getField("ename"), out.getField("evalue")
+    decides = (F.col("state") == "available") | F.col("state").isin(*STATEMENT_ABORT_STATES)
     outcome = (
         F.when((F.col("state") == "available") & (_nonempty(ename) | _nonempty(evalue)), F.lit(CODE_ERROR))
         .when(F.col("state") == "available", F.lit(OK))
         .when(F.col("state").isin(*STATEMENT_ABORT_STATES), F.lit(ABORTED))
     )
     text = out.getField("data").getItem("text/plain")
-    return (
-        polls.where((F.col("state") == "available") | F.col("state").isin(*STATEMENT_ABORT_STATES))
-        .select(*KEY, "seq", "ts", outcome.alias("outcome"),
-                F.coalesce(text, F.lit("")).alias("text"),
-                F.coalesce(ename, F.lit("")).alias("ename"),
-                F.coalesce(evalue, F.lit("")).alias("evalue"))
-    )
+    return (decides, outcome, F.coalesce(text, F.lit("")), F.coalesce(ename, F.lit("")),
+            F.coalesce(evalue, F.lit("")))
+
+
+def statement_decisions(polls: DataFrame) -> DataFrame:
+    """Deciding polls only: key, seq, ts, outcome, text, ename, evalue ('' defaults)."""
+    decides, outcome, text, ename, evalue = decision_columns()
+    return polls.where(decides).select(
+        *KEY, "seq", "ts", outcome.alias("outcome"), text.alias("text"), ename.alias("ename"),
+        evalue.alias("evalue"))
 
 
 def statement_outcomes(polls: DataFrame, with_times: bool = False) -> DataFrame:

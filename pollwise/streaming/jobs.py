@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from pollwise.functions import clean_state
 from pollwise.operators.readiness import start_decision_code, start_outcome_label
 from pollwise.operators.statements import KEY as STATEMENT_KEY
-from pollwise.operators.statements import statement_decisions
+from pollwise.operators.statements import decision_columns
 from pollwise.schemas import (
     DEFAULT_START_TIMEOUT_S, FAILED, FAILURE_POLL_STATES, PENDING, SESSION_POLLS, TIMEOUT,
 )
@@ -176,12 +176,13 @@ STATEMENT_OUTCOME_SCHEMA = StructType([
 def statement_outcome_updates(polls: DataFrame) -> DataFrame:
     """Current outcome per statement; in update mode each micro-batch emits the statements
     it changed. Every poll registers its statement (pending until decided); deciding polls
-    compete by seq."""
-    decided = statement_decisions(polls).select(*STATEMENT_KEY, F.col("seq").alias("_dseq"),
-                                                F.struct("outcome", "text", "ename", "evalue").alias("_d"))
-    every = polls.select(*STATEMENT_KEY, F.lit(None).cast("bigint").alias("_dseq"),
-                         F.lit(None).cast(decided.schema["_d"].dataType).alias("_d"))
-    agg = every.unionByName(decided).groupBy(*STATEMENT_KEY).agg(
+    compete by seq. The stream is read once: non-deciding polls carry null decisions."""
+    decides, outcome, text, ename, evalue = decision_columns()
+    marked = polls.select(
+        *STATEMENT_KEY, F.when(decides, F.col("seq")).alias("_dseq"),
+        F.when(decides, F.struct(outcome.alias("outcome"), text.alias("text"), ename.alias("ename"),
+                                 evalue.alias("evalue"))).alias("_d"))
+    agg = marked.groupBy(*STATEMENT_KEY).agg(
         F.min("_dseq").alias("decided_seq"), F.min_by("_d", "_dseq").alias("_d"))
     return agg.select(
         *STATEMENT_KEY, F.coalesce(F.col("_d.outcome"), F.lit(PENDING)).alias("outcome"), "decided_seq",
