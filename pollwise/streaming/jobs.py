@@ -19,11 +19,6 @@ from pollwise.schemas import (
 from pollwise.sources import log_lines, stream_table
 from pollwise.streaming.upsert import KeyedChangeTable
 
-# Rows reach the poll table in ingestion order; copies of a poll are equal, so duplicates
-# are found within this distance of ingestion time and older state is dropped.
-_INGEST_DEDUP_DELAY = "1 hour"
-
-
 def _run(writer, name: str) -> None:
     query = writer.trigger(availableNow=True).queryName(name).start()
     query.awaitTermination()
@@ -41,32 +36,41 @@ def _empty_or_read(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def ingest_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split polls into (kept, quarantined), each poll_id once: kept rows carry the cleaned
-    state; quarantined rows, whose state is null or blank, keep the raw state."""
-    distinct = polls.withWatermark("ingested_at", _INGEST_DEDUP_DELAY).dropDuplicates(["poll_id", "ingested_at"])
+    """Split polls into (kept, quarantined): kept rows carry the cleaned state (lower-cased,
+    trimmed); quarantined rows, whose state is null or blank, keep the raw state. Copies
+    are not removed here; the keyed tables the ingest job writes keep one row per poll_id."""
     cols = SESSION_POLLS.fieldNames()
-    kept = distinct.withColumn("state", clean_state(F.col("state"))).where(F.col("state").isNotNull())
-    held = distinct.where(clean_state(F.col("state")).isNull())
+    kept = polls.withColumn("state", clean_state(F.col("state"))).where(F.col("state").isNotNull())
+    held = polls.where(clean_state(F.col("state")).isNull())
     return kept.select(*cols), held.select(*cols)
 
 
 def run_poll_ingest(spark: SparkSession, source: str, work_dir: str,
-                    max_files_per_trigger: int | None = 1000) -> DataFrame:
+                    max_files_per_trigger: int | None = 1000,
+                    compact_every: int | None = 200) -> DataFrame:
     """Load polls into a table: one row per poll_id with its state cleaned (lower-cased,
-    trimmed); polls without a usable state go to ``<work_dir>/quarantine`` once each.
+    trimmed); polls without a usable state go to a quarantine table, once per poll_id.
 
-    The table and the quarantine are two file-sink streams over the same source, each with
-    its own checkpoint; the file sink's commit log makes each exactly-once across restarts.
+    Re-delivered copies may arrive in any order and any batch, so they are not dropped by a
+    watermark (which would also drop rows stored out of order). Each micro-batch removes
+    the copies it holds and appends to two tables keyed by poll_id
+    (:class:`KeyedChangeTable`), whose reads keep one row per poll_id. The result does not
+    depend on batch sizes, order or restarts, and no state grows with the stream.
     """
-    cols = SESSION_POLLS.fieldNames()
-    table_dir, quarantine_dir = f"{work_dir}/polls", f"{work_dir}/quarantine"
-    kept, _ = ingest_polls(stream_table(spark, source, "session_polls", max_files_per_trigger))
-    _, held = ingest_polls(stream_table(spark, source, "session_polls", max_files_per_trigger))
-    _run(kept.select(*cols).writeStream.outputMode("append").format("parquet").option("path", table_dir)
-         .option("checkpointLocation", f"{work_dir}/checkpoint"), "poll_ingest")
-    _run(held.select(*cols).writeStream.outputMode("append").format("parquet").option("path", quarantine_dir)
-         .option("checkpointLocation", f"{work_dir}/quarantine_checkpoint"), "poll_quarantine")
-    return _empty_or_read(spark, table_dir, SESSION_POLLS).select(*cols)
+    table = KeyedChangeTable(f"{work_dir}/polls", ["poll_id"], SESSION_POLLS, compact_every)
+    quarantine = KeyedChangeTable(f"{work_dir}/quarantine", ["poll_id"], SESSION_POLLS, compact_every)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        distinct = batch.dropDuplicates(["poll_id"]).persist()
+        kept, held = ingest_polls(distinct)
+        table.write_batch(kept, batch_id)
+        quarantine.write_batch(held, batch_id)
+        distinct.unpersist()
+
+    polls = stream_table(spark, source, "session_polls", max_files_per_trigger)
+    _run(polls.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint"),
+         "poll_ingest")
+    return table.read(spark).select(*SESSION_POLLS.fieldNames())
 
 
 def hourly_poll_rates(polls: DataFrame, delay: str = "2 days") -> DataFrame:

@@ -37,11 +37,11 @@ def feed(paths, upto):
             os.utime(path, (mtime, mtime))
 
 
-def run_in_two_parts(tmp_path, table, runner, parts=4, reverse=False):
+def run_in_two_parts(tmp_path, table, runner, parts=4, reverse=False, scale=SCALE):
     src = tmp_path / "source"
     src.mkdir()
     work = str(tmp_path / "work")
-    paths = write_parts(os.path.join(support.data_dir(SCALE), f"{table}.parquet"), str(src), parts, reverse)
+    paths = write_parts(os.path.join(support.data_dir(scale), f"{table}.parquet"), str(src), parts, reverse)
     feed(paths, parts // 2)
     runner(str(src), work)
     feed(paths, parts)
@@ -50,12 +50,12 @@ def run_in_two_parts(tmp_path, table, runner, parts=4, reverse=False):
     return second, third
 
 
-def check(spark, df, name, where=None):
+def check(spark, df, name, where=None, scale=SCALE):
     sql = support.expected_sql(name)
     if where:
         sql = f"SELECT * FROM ({sql}) WHERE {where}"
         df = df.where(where)
-    problem = support.diff(df, support.duck(support.data_dir(SCALE)), sql)
+    problem = support.diff(df, support.duck(support.data_dir(scale)), sql)
     assert problem is None, problem
 
 
@@ -63,13 +63,18 @@ def same(a, b):
     assert support.canon_rows(support.spark_rows(a)) == support.canon_rows(support.spark_rows(b))
 
 
-def test_poll_ingest_restart(spark, tmp_path):
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_poll_ingest_restart(spark, tmp_path, scale):
     second, third = run_in_two_parts(
-        tmp_path, "session_polls", lambda s, w: jobs.run_poll_ingest(spark, s, w, max_files_per_trigger=1))
-    check(spark, second, "poll_ingest")
+        tmp_path, "session_polls", lambda s, w: jobs.run_poll_ingest(spark, s, w, max_files_per_trigger=1),
+        scale=scale)
+    check(spark, second, "poll_ingest", scale=scale)
     same(second, third)
-    quarantine = spark.read.parquet(str(tmp_path / "work" / "quarantine"))
-    con = support.duck(support.data_dir(SCALE))
+    from pollwise.schemas import SESSION_POLLS
+    from pollwise.streaming import KeyedChangeTable
+
+    quarantine = KeyedChangeTable(str(tmp_path / "work" / "quarantine"), ["poll_id"], SESSION_POLLS).read(spark)
+    con = support.duck(support.data_dir(scale))
     want = con.sql("SELECT count(DISTINCT poll_id) FROM session_polls "
                    "WHERE nullif(lower(regexp_replace(state, '^\\s+|\\s+$', '', 'g')), '') IS NULL").fetchall()[0][0]
     assert quarantine.count() == want == quarantine.select("poll_id").distinct().count()
@@ -91,12 +96,14 @@ def test_session_readiness_stream_restart(spark, tmp_path):
     assert second.where(F.col("session_id") == 0).count() == 1
 
 
-def test_failure_alert_stream_restart(spark, tmp_path):
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_failure_alert_stream_restart(spark, tmp_path, scale):
     second, third = run_in_two_parts(
         tmp_path, "session_polls",
-        lambda s, w: jobs.run_failure_alert_stream(spark, s, w, max_files_per_trigger=1, compact_every=3), parts=8)
+        lambda s, w: jobs.run_failure_alert_stream(spark, s, w, max_files_per_trigger=1, compact_every=3), parts=8,
+        scale=scale)
     assert (tmp_path / "work" / "alerts_snapshots").exists()
-    check(spark, second, "failure_alert_stream")
+    check(spark, second, "failure_alert_stream", scale=scale)
     same(second, third)
 
 
