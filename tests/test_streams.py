@@ -107,21 +107,23 @@ def test_failure_alert_stream_restart(spark, tmp_path, scale):
     same(second, third)
 
 
-@pytest.mark.parametrize("reverse,compact_every", [(False, 200), (True, 200), (True, 2)])
-def test_statement_outcome_stream_restart(spark, tmp_path, reverse, compact_every):
+@pytest.mark.parametrize("reverse,compact_every,scale",
+                         [(False, 200, SCALE), (True, 200, SCALE), (True, 2, SCALE), (False, 2, "odd")])
+def test_statement_outcome_stream_restart(spark, tmp_path, reverse, compact_every, scale):
     second, third = run_in_two_parts(
         tmp_path, "statement_polls",
         lambda s, w: jobs.run_statement_outcome_stream(spark, s, w, max_files_per_trigger=1,
-                                                       compact_every=compact_every), reverse=reverse)
-    check(spark, second, "statement_outcome_stream")
+                                                       compact_every=compact_every), reverse=reverse, scale=scale)
+    check(spark, second, "statement_outcome_stream", scale=scale)
     same(second, third)
 
 
-@pytest.mark.parametrize("reverse,compact_every", [(False, 200), (True, 200), (False, 2)])
-def test_log_line_stream_restart(spark, tmp_path, reverse, compact_every):
+@pytest.mark.parametrize("reverse,compact_every,scale",
+                         [(False, 200, SCALE), (True, 200, SCALE), (False, 2, SCALE), (True, 2, "odd")])
+def test_log_line_stream_restart(spark, tmp_path, reverse, compact_every, scale):
     second, third = run_in_two_parts(
         tmp_path, "log_pages",
         lambda s, w: jobs.run_log_line_stream(spark, s, w, max_files_per_trigger=1, compact_every=compact_every),
-        parts=6, reverse=reverse)
-    check(spark, second, "log_line_stream")
+        parts=6, reverse=reverse, scale=scale)
+    check(spark, second, "log_line_stream", scale=scale)
     same(second, third)
