@@ -35,9 +35,10 @@ def session_state_durations(polls: DataFrame) -> DataFrame:
         "poll_id", "session_id", "seq", "ts",
         F.coalesce(clean_state(F.col("state")), F.lit("unknown")).alias("state"))
     scanned = sequence_scan(rows, "session_id", "seq", lead=["ts"], distinct_on="poll_id")
-    dur = F.coalesce(seconds_between(F.col("ts"), F.col("next_ts")), F.lit(0.0))
+    # Summed as whole microseconds, so the total is exact whatever the summation order.
+    dur_us = F.coalesce(F.unix_micros("next_ts") - F.unix_micros("ts"), F.lit(0))
     return scanned.groupBy("session_id", "state").agg(
-        F.sum(dur).alias("seconds"), F.count(F.lit(1)).alias("polls"))
+        (F.sum(dur_us) / F.lit(1_000_000.0)).alias("seconds"), F.count(F.lit(1)).alias("polls"))
 
 
 def state_transition_counts(polls: DataFrame) -> DataFrame:
