@@ -130,7 +130,7 @@ class ContextTrees:
         """Total bits of every text in each language, and its length in bytes."""
         bits = np.zeros((len(texts), len(self.languages)))
         size = np.zeros(len(texts))
-        for block in blocks(texts):
+        for block in blocks(texts if self.languages else texts[:0]):
             rows = slice(block.first, block.first + len(block.starts))
             bits[rows] = sum_rows(self.bits(contexts(block, self.order)), np.append(block.starts, len(block.data)))
             size[rows] = block.ends - block.starts

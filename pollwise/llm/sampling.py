@@ -15,9 +15,21 @@ def thin(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
     """Keep about ``per_label`` rows of each label, chosen by a hash of the key.
 
     Only training uses this: a classifier's cost stays fixed while the table grows. Labels
-    with fewer rows keep them all.
+    with fewer rows keep them all. ``weight`` says how many rows each kept one stands for.
     """
-    counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_of"))
+    counts = rows.groupBy(label).agg((F.count(F.lit(1)) / per_label).alias("weight"))
     chance = F.pmod(F.xxhash64(key, F.lit("thin")), F.lit(1 << 30)) / float(1 << 30)
-    return (rows.join(counts, label)
-            .where(chance * F.col("_of") < per_label).drop("_of"))
+    return (rows.join(counts, label).where(chance * F.col("weight") < 1)
+            .withColumn("weight", F.greatest("weight", F.lit(1.0))))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, per_label: int,
+             text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Whole texts with a 0 or 1 ``label`` and their weight, about ``per_label`` of each.
+
+    The labels are thinned before they meet the texts. Null labels and texts are skipped.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label"))
+    return (thin(known, "label", key, per_label)
+            .join(docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")), key)
+            .orderBy(key).select("text", "label", "weight"))
