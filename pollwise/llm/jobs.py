@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwise.llm import language_id
+from pollwise.llm import language_id, near_copies, quality_net
 from pollwise.llm.sampling import fold
 from pollwise.sources import read_table
 
@@ -20,3 +20,17 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     found = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"),
                         language_id.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.bits_per_byte")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """The probability of good quality of every document, learned from three quarters of the labels."""
+    docs = read_table(spark, base, "documents")
+    labels = read_table(spark, base, "labels").where(fold("doc_id", 4) != 2)
+    net = quality_net.train(docs, labels)
+    return (docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), quality_net.probability(F.col("text"), net).alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality_net.GOOD).cast("int")))
+
+
+def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies of every document, and which one of each group stays."""
+    return near_copies.near_copy_groups(read_table(spark, base, "documents"))

@@ -22,6 +22,8 @@ from pollwise.llm.textbytes import Block, blocks
 WIDTH = 64
 STRIDE = 32
 DISTANCES = 40
+#: Texts of at least this probability count as good.
+GOOD = 0.7
 
 
 def chunks(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
