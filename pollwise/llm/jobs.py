@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwise.llm import language_id, near_copies, quality_net
+from pollwise.llm import language_id, mixing, near_copies, packing, quality_net, token_files
 from pollwise.llm.sampling import fold
+from pollwise.llm.storage import Workspace
+from pollwise.llm.tokens import vocabulary_path
 from pollwise.sources import read_table
 
 
@@ -34,3 +36,25 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies of every document, and which one of each group stays."""
     return near_copies.near_copy_groups(read_table(spark, base, "documents"))
+
+
+def document_token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents' token ids to binary files and list what the files hold."""
+    path = Workspace(spark, "token-files").folder("ids")
+    token_files.write_token_files(read_table(spark, base, "documents"), path, vocabulary_path())
+    return token_files.read_token_files(spark, path)
+
+
+def document_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    sizes = Workspace(spark, "mix").save(docs, "sizes")
+    mixed = mixing.mix(sizes, mixing.source_targets(sizes))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies",
+                        (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Training batches over the tokens of all documents, in buckets of least padding."""
+    counts = packing.token_counts(read_table(spark, base, "documents"), vocabulary_path())
+    return packing.pack(counts)

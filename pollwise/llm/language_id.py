@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollwise.llm.lookup import Lookup
 from pollwise.llm.sampling import thin
 from pollwise.llm.textbytes import Block, blocks, sum_rows
 
@@ -41,39 +42,6 @@ def contexts(block: Block, order: int) -> np.ndarray:
     return packed
 
 
-class Lookup:
-    """An open-addressing hash table from 64-bit keys to row numbers."""
-
-    def __init__(self, keys: np.ndarray):
-        self.bits = max(4, int(len(keys) * 2).bit_length())
-        self.keys = np.zeros(1 << self.bits, np.uint64)
-        self.rows = np.full(1 << self.bits, -1, np.int32)
-        todo, slots = np.arange(len(keys), dtype=np.int32), self._slots(keys)
-        while len(todo):
-            free = self.rows[slots] < 0
-            self.rows[slots[free]] = todo[free]
-            placed = self.rows[slots] == todo
-            self.keys[slots[placed]] = keys[todo[placed]]
-            todo, slots = todo[~placed], (slots[~placed] + 1) & (len(self.rows) - 1)
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        spread = keys * np.uint64(0x9E3779B97F4A7C15)
-        return (spread >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Row number of each key, -1 where it is absent."""
-        slots = self._slots(keys)
-        found = self.rows[slots]
-        open_ = np.flatnonzero((found >= 0) & (self.keys[slots] != keys))
-        slots = slots[open_]
-        while len(open_):
-            slots = (slots + 1) & (len(self.rows) - 1)
-            found[open_] = self.rows[slots]
-            more = (found[open_] >= 0) & (self.keys[slots] != keys[open_])
-            open_, slots = open_[more], slots[more]
-        return found
-
-
 @dataclass
 class ContextTrees:
     """Code lengths in bits, one column per language, for every known byte in context."""
