@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwise.llm import language_id, mixing, near_copies, packing, quality_net, token_files
+from pollwise.llm import language_id, mixing, near_copies, packing, quality_net, token_files, vector_search, warc
 from pollwise.llm.sampling import fold
 from pollwise.llm.storage import Workspace
 from pollwise.llm.tokens import vocabulary_path
@@ -58,3 +58,17 @@ def document_batches(spark: SparkSession, base: str) -> DataFrame:
     """Training batches over the tokens of all documents, in buckets of least padding."""
     counts = packing.token_counts(read_table(spark, base, "documents"), vocabulary_path())
     return packing.pack(counts)
+
+
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all embeddings."""
+    vectors = read_table(spark, base, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives and list the records that the archives hold."""
+    path = Workspace(spark, "archives").folder("warc")
+    warc.write_archives(read_table(spark, base, "pages"), path)
+    return warc.read_archives(spark, path, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
