@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwise.llm import language_id, mixing, near_copies, packing, quality_net, token_files, vector_search, warc
+from pollwise.llm import (
+    language_id,
+    mixing,
+    near_copies,
+    packing,
+    quality_net,
+    quality_rules,
+    token_files,
+    toxicity,
+    vector_search,
+    warc,
+)
 from pollwise.llm.sampling import fold
 from pollwise.llm.storage import Workspace
 from pollwise.llm.tokens import vocabulary_path
@@ -72,3 +83,19 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
     warc.write_archives(read_table(spark, base, "pages"), path)
     return warc.read_archives(spark, path, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """The probability that a document is toxic and its toxic passages, learned from four fifths of the labels."""
+    docs = read_table(spark, base, "documents")
+    labels = read_table(spark, base, "labels").where(fold("doc_id", 5) != 0)
+    model = toxicity.train(docs, labels)
+    found = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.passages")
+
+
+def document_rules(spark: SparkSession, base: str) -> DataFrame:
+    """The counts behind the quality rules for every document, and whether it is kept."""
+    docs = read_table(spark, base, "documents")
+    model = quality_rules.train(docs, read_table(spark, base, "labels"))
+    return docs.select("doc_id", quality_rules.judge(F.col("text"), model).alias("found")).select("doc_id", "found.*")
