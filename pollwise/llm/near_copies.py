@@ -38,6 +38,7 @@ CODE_BYTES = 64
 #: Share of equal code bytes below which a pair of the wanted similarity is all but impossible.
 LEAST_ALIKE = 0.56
 FIRST_CONFIRMED = 3
+FILTER_BITS = 1 << 25
 
 _draw = np.random.default_rng(11)
 _SALTS = _draw.integers(0, 1 << 32, TREES * KEY_HASHES, dtype=np.uint32)
@@ -191,6 +192,21 @@ def _candidates(classes: DataFrame, confirmed: int | None, work: Workspace) -> D
     return found.where("side is null").union(borders).select("a", "b").distinct()
 
 
+def _probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``id`` is in ``wanted``, and a few others, without moving the rows.
+
+    The ids are marked in a bitmap of ``FILTER_BITS`` hash places. Its size is fixed, so it is
+    sent to every task however many ids there are; the more of them, the more others pass."""
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    marks = (wanted.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return (rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_bucket")
+            .where(marked).select(rows.columns))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
@@ -215,7 +231,7 @@ def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -
 
     found = work.save(_candidates(classes.withColumn("component", F.col("id")), FIRST_CONFIRMED, work), "found")
     wanted = found.select(F.explode(F.array("a", "b")).alias("id")).where("id is not null").distinct()
-    sets = work.save(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_listed, "id long, shingles array<long>"), "sets")
+    sets = work.save(_probably_in(texts, wanted).mapInArrow(_listed, "id long, shingles array<long>"), "sets")
     links = work.save(_linked(found.where("b is not null"), sets), "links")
     groups = stars(links, work)
 

@@ -113,7 +113,7 @@ def fit(texts: pa.Array, label: np.ndarray, weight: np.ndarray, filters: int = 2
     step, steps = 0, epochs * -(-len(label) // batch)
     for _ in range(epochs):
         order = draw.permutation(len(label))
-        for rows in np.split(order, range(batch, len(order), batch)):
+        for rows in (order[at:at + batch] for at in range(0, len(order), batch)):
             (block,) = blocks(texts.take(pa.array(rows)), 1 << 62)
             step += 1
             pace = rate * (1 - step / (steps + 1))

@@ -138,7 +138,7 @@ def fit(texts: pa.Array, good: np.ndarray, weight: np.ndarray, steps: int = 40,
     for _ in range(steps):
         margin = np.bincount(row, weights[bucket] * share, len(good)) + bias
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - good) * learns
-        slope = np.bincount(bucket, error[row] * share, 3 << BITS) + decay * learns.max() * weights
+        slope = np.bincount(bucket, error[row] * share, 3 << BITS) + decay * learns.max(initial=0) * weights
         squares += slope * slope
         weights -= rate * slope / np.sqrt(squares)
         bias -= error.sum()

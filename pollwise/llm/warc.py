@@ -93,21 +93,23 @@ class _Member:
 
 
 def _assembled(pieces: Iterator[bytes]) -> Iterator[tuple[bytes | None, bytes]]:
-    """(record, b"") for whole records, (None, raw bytes) for what belongs to another range."""
-    current: _Member | None = None
-    for piece in pieces:
-        if current is None:
-            current = _Member()
+    """(record, b"") for whole records, (None, piece) for what belongs to another range.
+
+    When a place turns out to be no member, only its own piece is given back; those after it
+    are tried anew."""
+    again: list[bytes] = []
+    current = _Member()
+    while (piece := again.pop() if again else next(pieces, None)) is not None:
         if not current.take(piece):
-            for lost in current.raw:
-                yield None, lost
-            current = None
+            yield None, current.raw[0]
+            again += reversed(current.raw[1:])
+            current = _Member()
         elif current.unpacker.eof:
             if any(current.out):
                 yield b"".join(current.out), b""
-            current = None
-    if current is not None:
-        yield None, b"".join(current.raw)
+            current = _Member()
+    for piece in current.raw:
+        yield None, piece
 
 
 def _fields(data: bytes) -> dict:
