@@ -30,8 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def use_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
-    """Create (once) a database located in the shared folder and return its name."""
+def lasting_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same for every application, for what
+    a later run must find again. Without the setting it is :func:`shared_folder`."""
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_folder(spark)).rstrip("/")
+
+
+def use_database(spark: SparkSession, name: str | None = None) -> str:
+    """Create (once) a database located in the shared folder and return its name.
+
+    The default name holds the application's id, so applications that share a metastore keep
+    their working tables apart."""
+    name = name or f"{DEFAULT_DATABASE}_{spark.sparkContext.applicationId}".replace("-", "_").lower()
     location = f"{shared_folder(spark)}/{name}.db"
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db) LOCATION :loc", args={"db": name, "loc": location})
     return name

@@ -20,7 +20,7 @@ def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     each of its ``big`` rows takes one salt from a hash of the row, and its ``small`` rows
     are repeated once per salt, so the join on (key, salt) sends at most about ``hot_rows``
     rows of one key to a task. There are at most ``rows(big) / hot_rows`` hot keys, so the
-    table of hot keys is broadcast, and the repeated ``small`` rows number at most
+    table of hot keys is small, and the repeated ``small`` rows number at most
     ``rows(big) / hot_rows`` times the rows ``small`` holds per key. A null key never
     matches; when it is hot its rows are spread the same way.
 
@@ -36,7 +36,7 @@ def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
         .where(F.col("__sj_n") > hot_rows)
         .select(_HOT_KEY, F.ceil(F.col("__sj_n") / F.lit(hot_rows)).cast("int").alias(_SALTS))
     )
-    hot_b = F.broadcast(hot)
+    hot_b = hot
     hashable = [F.col(f.name) for f in big.schema.fields if not isinstance(f.dataType, MapType)]
     row_hash = F.xxhash64(*hashable)
     salted_big = (

@@ -6,10 +6,11 @@ at 00:00, 03:00, ...). Entries come from :func:`pollwise.sources.listing_entries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwise.functions import utc_date, utc_floor
+from pollwise.operators.upsert import merge_into
 from pollwise.sources.listing import effective_owner, shown_app_id, shown_user
 
 SNAPSHOT_SECONDS = 3 * 3600
@@ -19,7 +20,7 @@ def snapshot_slot(col: str = "fetched_at"):
     return utc_floor(F.col(col), SNAPSHOT_SECONDS)
 
 
-def session_summary(entries: DataFrame, *keep: str) -> DataFrame:
+def session_summary(entries: DataFrame, *keep: str | Column) -> DataFrame:
     """The listing command's projection of every entry: the ``keep`` columns, then id,
     state, kind, application and user, with '' for missing strings (appId, else
     appInfo.applicationId; owner, else proxyUser)."""
@@ -48,7 +49,7 @@ def session_registry(entries: DataFrame) -> DataFrame:
     then page_id), plus first and last sighting and the number of replies listing it.
 
     The result depends only on the set of distinct entries, so loading replies in any split,
-    order or more than once gives the same table (see :func:`merge_entries`).
+    order or more than once gives the same table (see :func:`merge_registry`).
     """
     with_id = entries.where(F.col("id").isNotNull())
     newest = F.max_by(
@@ -71,13 +72,31 @@ def session_registry(entries: DataFrame) -> DataFrame:
                       "first_seen", "last_seen", "times_seen")
 
 
-def merge_entries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert a batch of entries into the stored entry table, keyed by (page_id, pos).
-
-    Copies of a reply are equal, so the merge is a keyed union: idempotent, and the same for
-    any order or split of the batches.
-    """
-    return stored.unionByName(incoming).dropDuplicates(["page_id", "pos"])
+def registry_sightings(entries: DataFrame) -> DataFrame:
+    """Entries in the form in which a stored registry keeps its rows: the shown columns, the
+    version (last_seen, page_id, pos) they come from, and the replies that list the session."""
+    with_id = entries.where(F.col("id").isNotNull())
+    return session_summary(with_id, "cluster", F.col("fetched_at").alias("first_seen"), F.col("fetched_at").alias("last_seen"),
+                           "page_id", "pos", F.array("page_id").alias("pages"))
+
+
+def combine_sightings(rows: DataFrame) -> DataFrame:
+    """One row per session id from any number of stored rows and new sightings. Maxima, minima
+    and sets don't depend on order or repetition, so neither does a registry merged this way."""
+    shown = ["cluster", "state", "kind", "app_id", "user_name", "page_id", "pos"]
+    merged = rows.groupBy("id").agg(
+        F.max_by(F.struct(*shown), F.struct("last_seen", "page_id", "pos")).alias("_n"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.array_distinct(F.flatten(F.collect_set("pages"))).alias("pages"))
+    return merged.select("id", *(F.col(f"_n.{c}").alias(c) for c in shown), "first_seen", "last_seen", "pages").select(rows.columns)
+
+
+def merge_registry(path: str, entries: DataFrame) -> DataFrame:
+    """Merge listing entries into the registry stored at ``path``; returns it as
+    :func:`session_registry` does."""
+    table = merge_into(path, registry_sightings(entries), ["id"], combine_sightings)
+    return table.select("id", "cluster", "state", "kind", "app_id", "user_name", "first_seen", "last_seen",
+                        F.size("pages").cast("bigint").alias("times_seen"))
 
 
 def sessions_owned_by(entries: DataFrame, user_name: str | None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pollwise.functions import log_level
 from pollwise.operators.joins import skew_join
 from pollwise.operators.sequence import sequence_scan
+from pollwise.operators.upsert import merge_into
 from pollwise.schemas import DEFAULT_LOG_LINES
 
 STORE_KEY = ["session_id", "line_no"]
@@ -27,10 +28,11 @@ def log_store_versions(lines: DataFrame) -> DataFrame:
     ).select(*STORE_KEY, "_w.line", "_w.fetched_at", "_w.fetch_id")
 
 
-def merge_log_store(stored: DataFrame, incoming_lines: DataFrame) -> DataFrame:
-    """Upsert newly fetched lines into a stored log (both carrying fetched_at and fetch_id)."""
-    cols = [*STORE_KEY, "line", "fetched_at", "fetch_id"]
-    return log_store_versions(stored.select(*cols).unionByName(incoming_lines.select(*cols)))
+def merge_log_store(path: str, lines: DataFrame) -> DataFrame:
+    """Merge fetched lines into the log stored at ``path``, newer fetches over older ones;
+    returns it as :func:`session_log_store` does. A stretch of 1,000 lines shares a bucket."""
+    changes = lines.select(*STORE_KEY, "line", "fetched_at", "fetch_id")
+    return merge_into(path, changes, ["session_id", F.floor(F.col("line_no") / 1000)], log_store_versions).select(*STORE_KEY, "line")
 
 
 def session_log_store(lines: DataFrame) -> DataFrame:

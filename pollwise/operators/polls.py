@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollwise.functions import clean_state, seconds_between, utc_date
+from pollwise.functions import clean_state, seconds_between, strip_space, utc_date
 from pollwise.operators.sequence import sequence_scan
 from pollwise.schemas import SESSION_STATES, STATEMENT_STATES, TERMINAL_SESSION_STATES
 from pollwise.sources import once_per
@@ -125,7 +125,7 @@ def state_value_audit(session_polls: DataFrame, statement_polls: DataFrame) -> D
         return counts.select(
             F.lit(table).alias("table_name"), "state", "n",
             F.coalesce(clean.isin(*known_states), F.lit(False)).alias("known"),
-            F.coalesce(F.col("state") == clean, F.lit(False)).alias("exact"))
+            F.coalesce(F.col("state") == F.lower(strip_space(F.col("state"))), F.lit(False)).alias("exact"))
 
     return audit(session_polls, "session_polls", SESSION_STATES).unionByName(
         audit(statement_polls, "statement_polls", STATEMENT_STATES))
@@ -144,8 +144,8 @@ def orphan_poll_sessions(polls: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFrame:
-    """Compare each listing entry's state with the session's latest poll at or before the
-    listing time; one row per entry whose cleaned states disagree or that has no poll yet.
+    """Compare each listing entry's state with the session's latest poll with a state at or
+    before the listing time; one row per entry whose cleaned states disagree or that has no poll yet.
 
     Entries and polls are merged into one time-ordered event stream per session; a running
     maximum carries the latest poll (time, state) forward to each entry, which is an exact
@@ -154,8 +154,9 @@ def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFra
     poll_events = polls.select(
         F.col("session_id"), F.col("cluster"), F.unix_micros("ts").alias("_t"), F.lit(0).alias("_kind"),
         F.struct(F.lit(0).cast("bigint").alias("a"), F.col("poll_id").alias("b"), F.lit(0).alias("c")).alias("_uid"),
-        F.struct(F.unix_micros("ts").alias("t"), F.col("seq").alias("seq"),
-                 clean_state(F.col("state")).alias("state")).alias("_poll"),
+        F.when(clean_state(F.col("state")).isNotNull(),
+               F.struct(F.unix_micros("ts").alias("t"), F.col("seq").alias("seq"),
+                        clean_state(F.col("state")).alias("state"))).alias("_poll"),
         F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("listed_state"))
     entry_events = entries.where(F.col("id").isNotNull()).select(

@@ -14,7 +14,8 @@ Only keys that were split need edges. Their edge values come from one summary ro
 bucket, built by a map-side aggregate of the hot rows, so the extra shuffle moves a few rows
 per bucket. Hot keys are found with one aggregation: the table of hot keys has at most
 ``rows / rows_per_bucket`` rows and the table of their bucket edges at most twice that,
-which bounds both broadcasts. A key that is not hot keeps one bucket and is scanned by a
+so adaptive
+execution can broadcast both, after checking their size. A key that is not hot keeps one bucket and is scanned by a
 plain window, as before; when no key is hot, adaptive execution drops the extra joins.
 """
 
@@ -56,7 +57,7 @@ def _assign_buckets(df: DataFrame, key: str, order: str, rows_per_bucket: int) -
         )
     )
     # At most rows / rows_per_bucket keys can be hot, so this side is small by construction.
-    joined = df.join(F.broadcast(hot), on=key, how="left")
+    joined = df.join(hot, on=key, how="left")
     bucket = F.when(F.col("__sq_width").isNull(), F.lit(0).cast("bigint")).otherwise(
         F.floor((F.col(order) - F.col("__sq_lo")) / F.col("__sq_width")).cast("bigint"))
     return joined.withColumn(_BUCKET, bucket).withColumn(_HOT, F.col("__sq_width").isNotNull()).drop(
@@ -160,9 +161,9 @@ def sequence_scan(
         carry_cols.append(F.lit(None).alias("__sq_carry_none"))
     carries = edges.select(*carry, *carry_cols)
 
-    # Hot keys have at most 2 * rows / rows_per_bucket buckets in all, so the carries are
-    # broadcast and the scanned rows stay where the window left them.
-    out = scanned.join(F.broadcast(carries), on=[key, _BUCKET], how="left")
+    # Hot keys have at most 2 * rows / rows_per_bucket buckets in all, so adaptive
+    # execution can broadcast the carries and leave the scanned rows where they are.
+    out = scanned.join(carries, on=[key, _BUCKET], how="left")
     for c in lag:
         out = out.withColumn(f"prev_{c}", F.when(F.col(_FIRST), F.col(f"__sq_carry_prev_{c}"))
                              .otherwise(F.col(f"__sq_in_prev_{c}")))

@@ -9,6 +9,8 @@ from pollwise.operators import resolve as R
 from pollwise.operators.polls import listing_poll_reconciliation as _reconcile
 from pollwise.operators.polls import orphan_poll_sessions as _orphans
 from pollwise.plans import inputs
+from pollwise.plans.streams import work_dir
+from pollwise.sources.tables import table_path
 
 
 def session_listing(spark: SparkSession, base: str) -> DataFrame:
@@ -18,10 +20,11 @@ def session_listing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_registry_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Current-state table of sessions keyed by id: the newest listing entry wins, with first and
-    last sighting and how many replies listed it. Any split or repetition of the replies gives
-    the same table."""
-    return inputs.registry(spark, base)
+    """Merge the listings into a stored table of sessions keyed by id: the newest entry wins, with
+    first and last sighting and how many replies listed it. Any split or repetition of the
+    replies gives the same table."""
+    path = work_dir(spark, "session_registry", table_path(base, "listing_pages"))
+    return L.merge_registry(path, inputs.entries(spark, base))
 
 
 def sessions_owned_by(spark: SparkSession, base: str, user_name: str = "svc_reports") -> DataFrame:

@@ -13,6 +13,8 @@ from pollwise.operators import statements as S
 from pollwise.operators.joins import skew_join
 from pollwise.operators.sequence import hot_key_rows
 from pollwise.plans import inputs
+from pollwise.plans.streams import work_dir
+from pollwise.sources.tables import table_path
 from pollwise.schemas import ABORTED, CODE_ERROR, DEFAULT_LOG_LINES, DEFAULT_START_TIMEOUT_S, FAILED, TIMEOUT
 from pollwise.sources import log_lines as _log_lines
 
@@ -28,8 +30,9 @@ def log_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_log_store(spark: SparkSession, base: str) -> DataFrame:
-    """One stored log per session, newer fetches winning each line number."""
-    return inputs.log_store(spark, base)
+    """Merge all log fetches into a stored log per session, newer fetches winning each line number."""
+    path = work_dir(spark, "session_log", table_path(base, "log_pages"))
+    return G.merge_log_store(path, _log_lines(inputs.log_fetches(spark, base)))
 
 
 def log_excerpt_head(spark: SparkSession, base: str) -> DataFrame:

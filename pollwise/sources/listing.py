@@ -27,7 +27,9 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
     ``sessions`` is an array of VARIANT objects, null when the body is malformed, not an
     object or has no sessions list.
     """
-    doc = F.try_parse_json(F.col("body"))
+    # In brackets, text after the first value is an error or a second element.
+    bracketed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    doc = F.when(F.try_variant_get(bracketed, "$[1]", "variant").isNull(), F.try_variant_get(bracketed, "$[0]", "variant"))
     return (
         pages.select("page_id", "cluster", "fetched_at", "from_offset", "body", doc.alias("_doc"))
         .select(
@@ -51,7 +53,7 @@ def listing_entries(parsed: DataFrame) -> DataFrame:
     objects = parsed.select(
         "page_id", "cluster", "fetched_at", "from_offset", "reply_from",
         F.posexplode("sessions").alias("pos", "obj"),
-    )
+    ).where(F.schema_of_variant("obj").startswith("OBJECT"))
 
     def field(path: str) -> Column:
         return F.try_variant_get("obj", path, "string")

@@ -16,6 +16,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def table_identity(spark: SparkSession, path: str) -> str:
+    """A name for a stored table that stays when files are added and changes when the table is
+    written anew: its path with the name, size and time of its oldest file."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files), default=())
+    return f"{path}:{oldest}"
+
+
 def once_per(df: DataFrame, *id_cols: str) -> DataFrame:
     """Keep one copy of each re-delivered record; copies are equal in their id columns."""
     return df.dropDuplicates(list(id_cols))

@@ -5,6 +5,8 @@ returns its output table. Running a job again resumes from its checkpoint.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -19,11 +21,16 @@ from pollwise.schemas import (
 from pollwise.sources import log_lines, stream_table
 from pollwise.streaming.upsert import KeyedChangeTable
 
-def _run(writer, name: str) -> None:
+_log = logging.getLogger(__name__)
+
+
+def _run(writer, name: str) -> int:
+    """Run over the files present; returns how many rows came too late for the watermark."""
     query = writer.trigger(availableNow=True).queryName(name).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
 
 
 def _empty_or_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -84,13 +91,20 @@ def hourly_poll_rates(polls: DataFrame, delay: str = "2 days") -> DataFrame:
 
 
 def run_poll_rate_stream(spark: SparkSession, source: str, work_dir: str, delay: str = "2 days",
-                         max_files_per_trigger: int | None = 1000) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly polls and failure polls per cluster, one final row per window once the
-    watermark on poll time passes the window's end."""
+    watermark on poll time passes the window's end.
+
+    All files present are one batch by default: the watermark moves between batches, and files
+    may be taken in another order than their rows' times. Polls that still come later than
+    ``delay`` would be missing from the counts, so they raise an error."""
     out = hourly_poll_rates(stream_table(spark, source, "session_polls", max_files_per_trigger), delay)
     out_dir = f"{work_dir}/rates"
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-         .option("checkpointLocation", f"{work_dir}/checkpoint"), "poll_rate_stream")
+    late = _run(out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+                .option("checkpointLocation", f"{work_dir}/checkpoint"), "poll_rate_stream")
+    if late:
+        raise RuntimeError(f"{late} polls came more than {delay} late and are missing from {out_dir}; "
+                           "count the source anew in another work folder or with a longer delay")
     schema = StructType([StructField("cluster", StringType()), StructField("window_start", TimestampType()),
                          StructField("polls", LongType()), StructField("failed_polls", LongType())])
     return _empty_or_read(spark, out_dir, schema)
@@ -122,15 +136,18 @@ def session_readiness_updates(polls: DataFrame, timeout_s: int = DEFAULT_START_T
 
 def run_session_readiness_stream(spark: SparkSession, source: str, work_dir: str,
                                  timeout_s: int = DEFAULT_START_TIMEOUT_S, delay: str = "2 days",
-                                 max_files_per_trigger: int | None = 1000) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Session readiness on polls as they arrive; a session's row is final and written once
     the watermark on session start passes it. Polls of an already written session are late
-    and ignored."""
+    and ignored; their number is logged. All files present are one batch by default, so that
+    no session is passed before its polls were read."""
     out = session_readiness_updates(stream_table(spark, source, "session_polls", max_files_per_trigger),
                                     timeout_s, delay)
     out_dir = f"{work_dir}/readiness"
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-         .option("checkpointLocation", f"{work_dir}/checkpoint"), "session_readiness_stream")
+    late = _run(out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+                .option("checkpointLocation", f"{work_dir}/checkpoint"), "session_readiness_stream")
+    if late:
+        _log.warning("%d polls of sessions that were already final were ignored", late)
     schema = StructType([StructField("session_id", LongType()), StructField("started_at", TimestampType()),
                          StructField("outcome", StringType()), StructField("decided_seq", LongType()),
                          StructField("decided_ts", TimestampType())])

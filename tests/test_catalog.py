@@ -9,8 +9,8 @@ from pollwise.operators import catalog as C
 
 
 def test_view_count_and_drop(spark):
-    df = C.from_rows(spark, [(1, "foo"), (2, "bar"), (3, "baz")], ["id", "value"])
-    assert dict(df.dtypes) == {"id": "bigint", "value": "string"}
+    df = C.from_rows(spark, [(10, "north"), (20, "east"), (30, None)], ["stop", "line"])
+    assert dict(df.dtypes) == {"stop": "bigint", "line": "string"}
     C.register_view(df, "sample_view")
     counted = C.run_sql(spark, "SELECT COUNT(*) AS c FROM sample_view")
     assert C.drop_view(spark, "sample_view") is True
@@ -67,5 +67,5 @@ def test_roundtrip_result_outlives_the_table(spark, tmp_path):
 
     folder = support.data_dir("sf0.001")
     result = hive_table_roundtrip(spark, folder)
-    assert not C.table_exists(spark, f"{C.DEFAULT_DATABASE}.poll_roundtrip")
+    assert not C.table_exists(spark, f"{C.use_database(spark)}.poll_roundtrip")
     assert result.count() == spark.read.parquet(f"{folder}/session_polls.parquet").count()

@@ -14,26 +14,26 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_log_store_merge_is_order_and_repeat_free(spark):
+def merged_in_parts(merge, rows, part, tmp_path):
+    """The stored tables after loading two parts in either order, the first one twice."""
+    for name, order in (("forward", (0, 1, 0)), ("backward", (1, 0, 1))):
+        for i in order:
+            table = merge(str(tmp_path / name), rows.where(F.col(part) % 3 == 0) if i else rows.where(F.col(part) % 3 != 0))
+        yield rows_of(table)
+
+
+def test_log_store_merge_is_order_and_repeat_free(spark, tmp_path):
     fetches = spark.read.parquet(f"{support.data_dir('odd')}/log_pages.parquet")
-    lines = log_lines(fetches).select("session_id", "line_no", "line", "fetched_at", "fetch_id")
+    lines = log_lines(fetches)
     once = rows_of(G.session_log_store(lines))
-    a = lines.where(F.col("fetch_id") % 3 == 0)
-    b = lines.where(F.col("fetch_id") % 3 != 0)
-    forward = G.merge_log_store(G.log_store_versions(a), b)
-    backward = G.merge_log_store(G.merge_log_store(G.log_store_versions(b), a), a)
-    assert rows_of(forward.select(*G.STORE_KEY, "line")) == once
-    assert rows_of(backward.select(*G.STORE_KEY, "line")) == once
+    assert all(x == once for x in merged_in_parts(G.merge_log_store, lines, "fetch_id", tmp_path))
 
 
-def test_registry_merge_is_order_and_repeat_free(spark):
+def test_registry_merge_is_order_and_repeat_free(spark, tmp_path):
     raw = spark.read.parquet(f"{support.data_dir('odd')}/listing_pages.parquet")
     entries = listing_entries(parse_listing_pages(raw))
     once = rows_of(L.session_registry(entries))
-    a = entries.where(F.col("page_id") % 2 == 0)
-    b = entries.where(F.col("page_id") % 2 == 1)
-    merged = L.merge_entries(L.merge_entries(b, a), b)
-    assert rows_of(L.session_registry(merged)) == once
+    assert all(x == once for x in merged_in_parts(L.merge_registry, entries, "page_id", tmp_path))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
@@ -92,7 +92,7 @@ def test_reconciliation_against_as_of_join(spark):
     con.register("ent", entries)
     want = con.sql("""
         WITH p AS (SELECT DISTINCT poll_id, session_id, ts,
-                          nullif(lower(trim(state)), '') AS st FROM session_polls),
+                          nullif(lower(trim(state)), '') AS st FROM session_polls WHERE nullif(lower(trim(state)), '') IS NOT NULL),
              j AS (SELECT e.page_id, e.pos, e.state AS listed, arg_max(p.st, p.ts) AS polled, count(p.ts) AS n
                    FROM ent e LEFT JOIN p ON p.session_id = e.id AND p.ts <= CAST(e.fetched_at AS TIMESTAMPTZ) GROUP BY ALL)
         SELECT page_id, pos FROM j
