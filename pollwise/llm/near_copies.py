@@ -9,7 +9,9 @@ a prefix, only the closest in the order are compared, so the search goes as deep
 region is dense. Every candidate is confirmed on the full sets before it links two classes.
 
 Classes with many candidates first confirm their most similar ones, which joins most dense
-groups; a second pass confirms every candidate that still lies between different groups.
+groups. In a second pass over these classes the sorted orders carry their full sets, so that
+every candidate that still lies between different groups is compared where it is found, and
+only links leave the task.
 """
 
 from __future__ import annotations
@@ -104,13 +106,45 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "shingles"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the shingle list in the last column by its bytes, as the sorted orders carry it."""
+    for batch in batches:
+        sets = [x.values.to_numpy().tobytes() for x in batch.column("code")]
+        yield pa.record_batch([*batch.columns[:-1], pa.array(sets, pa.binary())], batch.schema.names)
+
+
+def _links(sets: list[bytes], region: np.ndarray, component: np.ndarray, old: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (later, earlier) of similar sets of different components in one region, where the
+    later one is at ``old`` or after it. A row's shingles are marked once and counted in all
+    sets before it at a stroke."""
+    size = np.array([len(x) // 8 for x in sets])
+    begin = np.concatenate([[0], np.cumsum(size)])
+    shingle = np.unique(np.frombuffer(b"".join(sets), np.int64), return_inverse=True)[1]
+    mark = np.zeros(int(shingle.max()) + 1, np.uint32)
+    first = np.maximum(np.searchsorted(region, region), np.arange(len(region)) - WINDOW)
+    later, earlier = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in range(old, len(sets)):
+        lo = int(first[i])
+        if (component[lo:i] == component[i]).all():
+            continue
+        own = shingle[begin[i]:begin[i + 1]]
+        mark[own] = 1
+        both = np.add.reduceat(mark[shingle[begin[lo]:begin[i]]], begin[lo:i] - begin[lo]).astype(np.int64)
+        mark[own] = 0
+        alike = 100 * both >= SIMILARITY_PERCENT * (size[i] + size[lo:i] - both)
+        found = lo + np.flatnonzero(alike & (component[lo:i] != component[i]))
+        later.append(np.full(len(found), i))
+        earlier.append(found)
+    return np.concatenate(later), np.concatenate(earlier)
+
+
 _FOUND = "a long, b long, side int, key binary, code binary, id long, component long"
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], confirmed: int | None, sides: bool) -> Iterator[pa.RecordBatch]:
     """Candidates among sorted rows (key, code, id, component): rows with (a, b) are pairs of
     different components, rows with ``a`` alone are classes with more candidates than
-    ``confirmed``. With ``sides``, the rows that may have neighbours in the partition before
+    ``confirmed``. If that is None, ``code`` holds full sets and the pairs are links. With ``sides``, the rows that may have neighbours in the partition before
     or after are returned too, under the number of the border."""
     width = 1 + 4 * SHARED
     task = TaskContext.get().partitionId() if sides else 0
@@ -131,7 +165,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch], confirmed: int | None, sides:
             table = new if held is None else pa.concat_tables([held, new])
             n, old = len(table), len(table) - len(new)
             key = np.frombuffer(b"".join(table["key"].to_pylist()), np.uint8).reshape(n, -1)
-            code = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(n, -1)
             ids, component = table["id"].to_numpy(), table["component"].to_numpy()
             region = np.concatenate([[0], np.cumsum((key[1:, :width] != key[:-1, :width]).any(axis=1))])
             if sides and sum(map(len, opening)) < WINDOW:
@@ -140,7 +173,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch], confirmed: int | None, sides:
                 if same.any():
                     opening.append(new.slice(0, min(int(same.sum()), WINDOW - sum(map(len, opening)))))
             later, earlier, alike = [], [], []
-            active = np.arange(old, n)
+            if confirmed is None:
+                i, j = _links(table["code"].to_pylist(), region, component, old)
+                later, earlier, alike = [i], [j], [np.ones(len(i))]
+            else:
+                code = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(n, -1)
+            active = np.arange(old, n if confirmed else old)
             for back in range(1, min(WINDOW, n - 1) + 1):
                 active = active[active >= back]
                 active = active[region[active - back] == region[active]]
@@ -176,7 +214,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], confirmed: int | None, sides:
 
 
 def _candidates(classes: DataFrame, confirmed: int | None, work: Workspace) -> DataFrame:
-    """Candidates within ``classes`` (id, keys, code, component), as ``_neighbours`` gives them."""
+    """Candidates or links within ``classes`` (id, keys, code, component), as ``_neighbours`` gives them."""
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     size = 4 * KEY_HASHES
     order = ["key", "id"]
@@ -238,9 +276,11 @@ def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     crowded = found.where("b is null").select(F.col("a").alias("id"))
     if not crowded.isEmpty():
         open_ = (classes.join(crowded, "id", "left_semi").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                 .withColumn("component", F.coalesce("component", "id")))
-        rest = _candidates(work.save(open_, "crowded"), None, work)
-        groups = stars(_linked(rest, sets).union(groups.select("node", "component")), work)
+                 .join(sets.dropDuplicates(["id"]), "id")
+                 .select("id", "keys", F.coalesce("component", "id").alias("component"), F.col("shingles").alias("code")))
+        packed = open_.mapInArrow(_packed, "id long, keys binary, component long, code binary")
+        links = _candidates(work.save(packed, "crowded"), None, work)
+        groups = stars(links.union(groups.select("node", "component")), work)
 
     ids = classes.select("set", F.col("id").alias("node")).join(groups, "node", "left")
     whole = described.select("id", "n_shingles", "set").join(
