@@ -7,6 +7,7 @@ from pollwise.functions.text import (
     integer_text_problem,
     strip_space,
     log_level,
+    log_message,
     error_template,
     count_occurrences,
     LOG_LEVELS,
@@ -15,6 +16,6 @@ from pollwise.functions.calendar import utc_date, utc_floor, seconds_between
 
 __all__ = [
     "clean_state", "first_set", "read_integer_text", "integer_text_problem", "strip_space",
-    "log_level", "error_template", "count_occurrences", "LOG_LEVELS",
+    "log_level", "log_message", "error_template", "count_occurrences", "LOG_LEVELS",
     "utc_date", "utc_floor", "seconds_between",
 ]

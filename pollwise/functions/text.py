@@ -96,6 +96,11 @@ def log_level(line: Column) -> Column:
     return F.when(word != "", word).otherwise(F.lit("NONE"))
 
 
+def log_message(line: Column) -> Column:
+    """Text of a stamped log line after its severity word; other lines are unchanged."""
+    return F.regexp_replace(line, _LEVEL_PATTERN, "")
+
+
 def error_template(text: Column) -> Column:
     """Mask quoted names (kept quotes, '?' inside) and then runs of ASCII digits ('#')."""
     masked = F.regexp_replace(text, _QUOTED_PATTERN, "$1$2?$1$2")

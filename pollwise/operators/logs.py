@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollwise.functions import log_level
+from pollwise.functions import log_level, log_message
 from pollwise.operators.joins import skew_join
-from pollwise.operators.sequence import sequence_scan
+from pollwise.operators.sequence import hot_key_rows, sequence_scan
 from pollwise.operators.upsert import merge_into
-from pollwise.schemas import DEFAULT_LOG_LINES
+from pollwise.schemas import DEFAULT_LOG_LINES, TIMEOUT
+from pollwise.sources.logs import log_lines
 
 STORE_KEY = ["session_id", "line_no"]
+_HOT_ROWS = 1_000
 _APP_ID = r"application_[0-9]+_[0-9]+"
 
 
@@ -40,22 +42,49 @@ def session_log_store(lines: DataFrame) -> DataFrame:
     return log_store_versions(lines).select(*STORE_KEY, "line")
 
 
-def _ranked(store: DataFrame, descending: bool) -> DataFrame:
-    order = (-F.col("line_no")) if descending else F.col("line_no")
-    return sequence_scan(store.withColumn("_o", order), "session_id", "_o",
-                         running_sum={"_rank": F.lit(1)}).drop("_o")
+def _fetch_starts(fetches: DataFrame) -> DataFrame:
+    """Fetches by session and first line, with the end of the longest; most share a few starts."""
+    lines = F.coalesce(F.array_size("log"), F.lit(0))
+    return fetches.groupBy("session_id", "from_line").agg(
+        F.countDistinct("fetch_id").alias("fetches"),
+        F.countDistinct(F.when(lines == 0, F.col("fetch_id"))).alias("empty_fetches"),
+        F.max("total").alias("max_total"), F.max(F.col("from_line") + lines).alias("end"))
+
+
+def _covered_ranges(starts: DataFrame) -> DataFrame:
+    """Disjoint ranges (session_id, start, end) of the line numbers that fetches returned.
 
+    From one start to the next, lines are covered up to the farthest end seen so far."""
+    scanned = sequence_scan(starts.select("session_id", "from_line", "end"), "session_id", "from_line",
+                            lead=["from_line"], running_max={"_far": F.col("end")})
+    return scanned.select("session_id", F.col("from_line").alias("start"),
+                          F.least("_far", "next_from_line").alias("end")).where("end > start")
 
-def log_excerpt(store: DataFrame, n: int = DEFAULT_LOG_LINES, side: str = "head") -> DataFrame:
-    """Each session's ``n`` lowest (head) or highest (tail) stored line numbers.
 
-    The rank comes from a bucketed running count, so a session with a very long log is
-    ranked by many tasks rather than one.
+def log_excerpt(fetches: DataFrame, n: int = DEFAULT_LOG_LINES, side: str = "head") -> DataFrame:
+    """Each session's ``n`` lowest (head) or highest (tail) stored line numbers with their text.
+
+    Where the excerpt ends follows from the fetches' line ranges; the fetched arrays are cut
+    there before their lines are spread out, so no other text is sorted or moved.
     """
     if side not in ("head", "tail"):
         raise ValueError("side must be 'head' or 'tail'")
-    ranked = _ranked(store.select(*STORE_KEY, "line"), descending=(side == "tail"))
-    return ranked.where(F.col("_rank") <= n).select(*STORE_KEY, "line")
+    head = side == "head"
+    ranges = _covered_ranges(_fetch_starts(fetches)).withColumn("_o", F.col("start") if head else -F.col("start"))
+    counted = sequence_scan(ranges, "session_id", "_o", running_sum={"_lines": F.col("end") - F.col("start")})
+    over = F.col("_lines") - n
+    bound = F.min(F.col("end") - over) if head else F.max(F.col("start") + over)
+    bounds = counted.where(over > 0).groupBy("session_id").agg(bound.alias("_bound"))
+
+    before = F.least(F.greatest(F.col("_bound") - F.col("from_line"), F.lit(0)), F.array_size("log")).cast("int")
+    skipped = F.lit(0) if head else before
+    kept = before if head else F.array_size("log") - before
+    cut = F.col("_bound").isNotNull() & F.col("log").isNotNull()
+    shortened = fetches.join(bounds, "session_id", "left").select(
+        "fetch_id", "session_id", "fetched_at",
+        F.when(cut, F.col("from_line") + skipped).otherwise(F.col("from_line")).alias("from_line"),
+        F.when(cut, F.slice("log", skipped + 1, kept)).otherwise(F.col("log")).alias("log"))
+    return session_log_store(log_lines(shortened))
 
 
 def log_level_counts(store: DataFrame) -> DataFrame:
@@ -80,44 +109,59 @@ def application_ids_from_logs(store: DataFrame) -> DataFrame:
         F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n_lines"))
 
 
-def log_fetch_coverage(fetches: DataFrame, store: DataFrame) -> DataFrame:
+def log_fetch_coverage(fetches: DataFrame) -> DataFrame:
     """Per session: fetches, empty fetches, the greatest announced total, and how many line
     numbers below it were retrieved, are missing, or lie beyond it."""
-    empty = F.col("log").isNull() | (F.size("log") == 0)
-    stats = fetches.groupBy("session_id").agg(
-        F.countDistinct("fetch_id").alias("fetches"),
-        F.countDistinct(F.when(empty, F.col("fetch_id"))).alias("empty_fetches"),
-        F.max("total").alias("max_total"))
-    lines = store.select(*STORE_KEY)
-    with_total = skew_join(lines, stats.select("session_id", "max_total"), "session_id")
-    inside = (F.col("line_no") >= 0) & (F.col("line_no") < F.col("max_total"))
-    counted = with_total.groupBy("session_id").agg(
-        F.count(F.when(inside, F.lit(1))).alias("covered"),
-        F.count(F.when(F.col("line_no") >= F.col("max_total"), F.lit(1))).alias("beyond"))
-    out = stats.join(counted, on="session_id", how="left")
-    covered = F.coalesce(F.col("covered"), F.lit(0)).cast("bigint")
-    return out.select(
+    starts = _fetch_starts(fetches)
+    stats = starts.groupBy("session_id").agg(
+        F.sum("fetches").alias("fetches"), F.sum("empty_fetches").alias("empty_fetches"),
+        F.max("max_total").alias("max_total"))
+    inside = F.least("end", "max_total") - F.greatest(F.col("start"), F.lit(0))
+    beyond = F.col("end") - F.greatest("start", "max_total")
+    counted = _covered_ranges(starts).join(stats.select("session_id", "max_total"), "session_id").groupBy("session_id").agg(
+        F.sum(F.greatest(inside, F.lit(0))).alias("covered"), F.sum(F.greatest(beyond, F.lit(0))).alias("beyond"))
+    covered, beyond = (F.coalesce(F.col(c), F.lit(0)) for c in ("covered", "beyond"))
+    return stats.join(counted, "session_id", "left").select(
         "session_id", "fetches", "empty_fetches", "max_total", covered.alias("covered"),
-        (F.col("max_total") - covered).alias("missing"),
-        F.coalesce(F.col("beyond"), F.lit(0)).cast("bigint").alias("beyond"))
+        (F.col("max_total") - covered).alias("missing"), beyond.alias("beyond"))
+
+
+def with_details(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add state, app_id and user_name of each row's session; null if it was never listed."""
+    details = registry.select(F.col("id").alias("session_id"), "state", "app_id", "user_name")
+    return rows.join(details, "session_id", "left")
 
 
 def attach_excerpt(rows: DataFrame, excerpt: DataFrame) -> DataFrame:
     """Every row of ``rows`` once per excerpt line of its session (session_id), or once with
-    null line_no and line when the session has no stored lines. Requests that share one
-    session are joined where they are, by broadcast of that session's lines."""
-    return skew_join(rows, excerpt.select(*STORE_KEY, "line"), "session_id", how="left")
+    null line_no and line when the session has no stored lines.
+
+    A row fans out to up to 2,000 lines, so rows that share one session are spread over
+    several tasks from a thousand on."""
+    hot = min(_HOT_ROWS, hot_key_rows(rows, _HOT_ROWS))
+    return skew_join(rows, excerpt.select(*STORE_KEY, "line"), "session_id", how="left", hot_rows=hot)
 
 
-def failure_report(failures: DataFrame, registry: DataFrame, store: DataFrame,
-                   n: int = DEFAULT_LOG_LINES) -> DataFrame:
-    """Attach session details and the head of the stored log to each failure.
+def failure_report(failures: DataFrame, registry: DataFrame, excerpt: DataFrame) -> DataFrame:
+    """Attach session details and the excerpt of the stored log to each failure.
 
-    ``failures`` holds (session_id, reason); details (state, app_id, user_name) come from
-    the session registry and are null for sessions never listed. One row per failure and
-    excerpt line; a failure without stored lines keeps one row with null line_no and line.
+    ``failures`` holds (session_id, reason), a few rows per session at most. One row per
+    failure and excerpt line; a failure without stored lines keeps one row with null line_no
+    and line.
     """
-    details = registry.select(F.col("id").alias("session_id"), "state", "app_id", "user_name")
-    with_details = failures.select("session_id", "reason").join(details, on="session_id", how="left")
-    report = attach_excerpt(with_details, log_excerpt(store, n, "head"))
+    report = with_details(failures.select("session_id", "reason"), registry).join(excerpt, "session_id", "left")
     return report.select("session_id", "reason", "state", "app_id", "user_name", "line_no", "line")
+
+
+def session_failure_causes(failed: DataFrame, registry: DataFrame, store: DataFrame) -> DataFrame:
+    """Failed session starts (readiness rows) grouped by the first ERROR or FATAL line of their
+    log, digits masked; the cause is null where the log has no such line."""
+    errors = store.where(log_level(F.col("line")).isin("ERROR", "FATAL"))
+    first = errors.groupBy("session_id").agg(F.min_by("line", "line_no").alias("_line"))
+    users = registry.select(F.col("id").alias("session_id"), F.when(F.col("user_name") != "", F.col("user_name")).alias("user_name"))
+    cause = F.regexp_replace(log_message(F.col("_line")), "[0-9]+", "#")
+    return failed.join(first, "session_id", "left").join(users, "session_id", "left").groupBy(cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("outcome") == TIMEOUT).alias("timeouts"),
+        F.countDistinct("cluster").alias("clusters"), F.countDistinct("user_name").alias("users"),
+        F.min("started_at").alias("first_started"), F.max("started_at").alias("last_started"),
+        F.min("session_id").alias("example_session_id"))

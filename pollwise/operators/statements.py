@@ -12,13 +12,17 @@ one equi-join on the statement key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions import clean_state, count_occurrences, error_template, seconds_between, utc_date
+from pollwise.operators.sequence import sequence_scan
 from pollwise.schemas import ABORTED, CODE_ERROR, OK, PENDING, STATEMENT_ABORT_STATES
 
 KEY = ["session_id", "statement_id"]
+OUTPUT_FIELDS = ("text", "ename", "evalue")
 
 
 def _nonempty(c):
@@ -41,32 +45,30 @@ def decision_columns():
             F.coalesce(evalue, F.lit("")))
 
 
-def statement_decisions(polls: DataFrame) -> DataFrame:
-    """Deciding polls only: key, seq, ts, outcome, text, ename, evalue ('' defaults)."""
-    decides, outcome, text, ename, evalue = decision_columns()
-    return polls.where(decides).select(
-        *KEY, "seq", "ts", outcome.alias("outcome"), text.alias("text"), ename.alias("ename"),
-        evalue.alias("evalue"))
+def statement_decisions(polls: DataFrame, fields: Sequence[str] = OUTPUT_FIELDS) -> DataFrame:
+    """Deciding polls only: key, seq, ts, outcome and the output ``fields`` ('' defaults)."""
+    decides, outcome, *values = decision_columns()
+    named = dict(zip(OUTPUT_FIELDS, values, strict=True))
+    return polls.where(decides).select(*KEY, "seq", "ts", outcome.alias("outcome"), *(named[f].alias(f) for f in fields))
 
 
-def statement_outcomes(polls: DataFrame, with_times: bool = False) -> DataFrame:
-    """One row per (session_id, statement_id): outcome, decided_seq, text, ename, evalue.
+def statement_outcomes(polls: DataFrame, with_times: bool = False, fields: Sequence[str] = OUTPUT_FIELDS) -> DataFrame:
+    """One row per (session_id, statement_id): outcome, decided_seq and the output ``fields``.
 
-    With ``with_times`` the row also carries ``submitted`` (first poll time) and
-    ``decided_ts``.
+    Name only the fields that are needed: output text is by far the largest part of a poll,
+    and it is neither read nor shuffled when left out. With ``with_times`` the row also
+    carries ``submitted`` (first poll time) and ``decided_ts``.
     """
     keys_aggs = [F.min("ts").alias("submitted")] if with_times else []
     keys = polls.groupBy(*KEY).agg(*keys_aggs) if keys_aggs else polls.select(*KEY).distinct()
-    decided = statement_decisions(polls).groupBy(*KEY).agg(
-        F.min_by(F.struct("seq", "ts", "outcome", "text", "ename", "evalue"), "seq").alias("_d"))
+    decided = statement_decisions(polls, fields).groupBy(*KEY).agg(
+        F.min_by(F.struct("seq", "ts", "outcome", *fields), "seq").alias("_d"))
     joined = keys.join(decided, on=KEY, how="left")
     cols = [
         *KEY,
         F.coalesce(F.col("_d.outcome"), F.lit(PENDING)).alias("outcome"),
         F.col("_d.seq").alias("decided_seq"),
-        F.coalesce(F.col("_d.text"), F.lit("")).alias("text"),
-        F.coalesce(F.col("_d.ename"), F.lit("")).alias("ename"),
-        F.coalesce(F.col("_d.evalue"), F.lit("")).alias("evalue"),
+        *(F.coalesce(F.col(f"_d.{f}"), F.lit("")).alias(f) for f in fields),
     ]
     if with_times:
         cols += ["submitted", F.col("_d.ts").alias("decided_ts")]
@@ -188,3 +190,42 @@ def user_statement_summary(outcomes: DataFrame, registry: DataFrame) -> DataFram
     return joined.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("_n").alias("statements"),
         F.sum("_e").alias("code_errors"), F.sum("_a").alias("aborted"))
+
+
+def failed_code_recovery(polls: DataFrame) -> DataFrame:
+    """For every failed or aborted statement, the next submitted statement, in any session, that
+    ran the same code successfully; null where there is none.
+
+    Failures and successes of one code form a line in time that is read backwards, carrying
+    the nearest later success along, so no failure is paired with every success. Codes are
+    compared by their SHA-256 digest."""
+    codes = polls.groupBy(*KEY).agg(F.min(F.sha2(F.encode("code", "utf-8"), 256)).alias("_code"))
+    ended = statement_outcomes(polls, True, ()).where(F.col("outcome") != PENDING).join(codes, KEY)
+    ok = F.col("outcome") == OK
+    at = F.unix_micros(F.when(ok, F.col("submitted")).otherwise(F.col("decided_ts")))
+    # At one instant the failure is read before the success, which therefore isn't later.
+    events = ended.withColumn("_o", -2 * at - F.when(ok, 0).otherwise(1))
+    success = F.when(ok, F.struct((-at).alias("t"), (-F.col("session_id")).alias("session"), (-F.col("statement_id")).alias("statement")))
+    found = sequence_scan(events, "_code", "_o", running_max={"_next": success}).where(~ok)
+    recovered = F.timestamp_micros(-F.col("_next.t"))
+    return found.select(
+        *KEY, "outcome", F.col("decided_ts").alias("failed_at"), (-F.col("_next.session")).alias("recovered_session_id"),
+        (-F.col("_next.statement")).alias("recovered_statement_id"), recovered.alias("recovered_at"),
+        seconds_between(F.col("decided_ts"), recovered).alias("seconds"))
+
+
+def statement_progress_stalls(polls: DataFrame, stall_s: int = 900) -> DataFrame:
+    """Runs of consecutive 'running' polls of a statement, longer than ``stall_s`` seconds, in
+    which the progress never rises. Polls without a known state or progress are left out."""
+    known = polls.select(*KEY, "poll_id", "seq", "ts", clean_state(F.col("state")).alias("state"), "progress").where(
+        "state is not null and progress is not null")
+    distinct = known.repartition(*KEY).dropDuplicates([*KEY, "seq", "poll_id"])
+    order = Window.partitionBy(*KEY).orderBy("seq")
+    goes_on = (F.lag("state").over(order) == "running") & (F.col("progress") <= F.lag("progress").over(order))
+    marked = distinct.select("*", F.lead("state").over(order).alias("_next"),
+                             F.when(~F.coalesce(goes_on, F.lit(False)), F.col("seq")).alias("_opens"))
+    runs = marked.withColumn("_run", F.max("_opens").over(order)).where(F.col("state") == "running")
+    stalls = runs.groupBy(*KEY, "_run").agg(
+        F.min("ts").alias("stalled_at"), seconds_between(F.min("ts"), F.max("ts")).alias("seconds"),
+        F.count(F.lit(1)).alias("polls"), F.max_by("progress", "seq").alias("progress"), F.max_by("_next", "seq").alias("next_state"))
+    return stalls.where(F.col("seconds") > stall_s).drop("_run")

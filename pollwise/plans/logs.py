@@ -10,19 +10,12 @@ from pollwise.operators import logs as G
 from pollwise.operators import readiness as Rd
 from pollwise.operators import resolve as R
 from pollwise.operators import statements as S
-from pollwise.operators.joins import skew_join
-from pollwise.operators.sequence import hot_key_rows
 from pollwise.plans import inputs
 from pollwise.plans.streams import work_dir
 from pollwise.sources.tables import table_path
 from pollwise.schemas import ABORTED, CODE_ERROR, DEFAULT_LOG_LINES, DEFAULT_START_TIMEOUT_S, FAILED, TIMEOUT
 from pollwise.sources import log_lines as _log_lines
 
-# A session with more requests than this is joined to its log excerpt by broadcast: each
-# request fans out to up to 2000 lines, so a thousand requests already make two million rows.
-_HOT_REQUESTS = 1_000
-
-
 def log_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every log fetch as numbered lines; re-delivered fetches count once."""
     fetches = inputs.log_fetches(spark, base).dropDuplicates(["fetch_id"])
@@ -37,12 +30,12 @@ def session_log_store(spark: SparkSession, base: str) -> DataFrame:
 
 def log_excerpt_head(spark: SparkSession, base: str) -> DataFrame:
     """The first 2000 stored lines of each session, as the debug dump requests them."""
-    return G.log_excerpt(inputs.log_store(spark, base), DEFAULT_LOG_LINES, "head")
+    return G.log_excerpt(inputs.log_fetches(spark, base), DEFAULT_LOG_LINES, "head")
 
 
 def log_excerpt_tail(spark: SparkSession, base: str) -> DataFrame:
     """The last 2000 stored lines of each session, where a failure usually shows."""
-    return G.log_excerpt(inputs.log_store(spark, base), DEFAULT_LOG_LINES, "tail")
+    return G.log_excerpt(inputs.log_fetches(spark, base), DEFAULT_LOG_LINES, "tail")
 
 
 def log_level_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -64,11 +57,17 @@ def application_ids_from_logs(spark: SparkSession, base: str) -> DataFrame:
 def log_fetch_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per session: fetches, empty fetches, and how much of the announced log was retrieved or is
     missing."""
-    return G.log_fetch_coverage(inputs.log_fetches(spark, base), inputs.log_store(spark, base))
+    return G.log_fetch_coverage(inputs.log_fetches(spark, base))
+
 
+def _fetches_for(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """Log fetches of the sessions in ``rows``."""
+    wanted = rows.select("session_id").where("session_id is not null").distinct()
+    return inputs.log_fetches(spark, base).join(wanted, "session_id", "left_semi")
 
-def _details(registry: DataFrame) -> DataFrame:
-    return registry.select(F.col("id").alias("session_id"), "state", "app_id", "user_name")
+
+def _excerpt_for(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    return G.log_excerpt(_fetches_for(spark, base, rows), DEFAULT_LOG_LINES, "head")
 
 
 def failure_report(spark: SparkSession, base: str) -> DataFrame:
@@ -78,21 +77,34 @@ def failure_report(spark: SparkSession, base: str) -> DataFrame:
         "session_id",
         F.when(F.col("outcome") == FAILED, F.lit("start_failed")).otherwise(F.lit("start_timeout")).alias("reason"))
     stmt_failures = (
-        S.statement_outcomes(inputs.statement_polls(spark, base))
+        S.statement_outcomes(inputs.statement_polls(spark, base), fields=())
         .where(F.col("outcome").isin(CODE_ERROR, ABORTED))
         .select("session_id").distinct().withColumn("reason", F.lit("statement_failed")))
     failures = start_failures.unionByName(stmt_failures)
-    return G.failure_report(failures, inputs.registry(spark, base), inputs.log_store(spark, base), DEFAULT_LOG_LINES)
+    return G.failure_report(failures, inputs.registry(spark, base), _excerpt_for(spark, base, failures))
 
 
 def session_debug_dump(spark: SparkSession, base: str) -> DataFrame:
     """Each request resolved to a session, with its details and the head of its log."""
     entries = inputs.entries(spark, base)
-    resolved = R.resolve_session_ids(inputs.requests(spark, base), L.latest_session_per_user(entries))
-    with_details = skew_join(resolved.select("request_id", "session_id", "source"),
-                                   _details(L.session_registry(entries)), "session_id", how="left")
-    excerpt = G.log_excerpt(inputs.log_store(spark, base), DEFAULT_LOG_LINES, "head")
-    hot = min(_HOT_REQUESTS, hot_key_rows(with_details, _HOT_REQUESTS))
-    dump = skew_join(with_details, excerpt.select("session_id", "line_no", "line"), "session_id",
-                           how="left", hot_rows=hot)
+    resolved = R.resolve_session_ids(inputs.requests(spark, base), L.latest_session_per_user(entries)).drop("user_name")
+    detailed = G.with_details(resolved, L.session_registry(entries))
+    dump = G.attach_excerpt(detailed, _excerpt_for(spark, base, resolved))
     return dump.select("request_id", "session_id", "source", "state", "app_id", "user_name", "line_no", "line")
+
+
+def rejected_reuse_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each request whose saved session could not be reused: why, that session's details and the
+    head of its log."""
+    registry = inputs.registry(spark, base)
+    rejected = R.rejected_reuses(inputs.requests(spark, base), registry)
+    report = G.attach_excerpt(G.with_details(rejected, registry), _excerpt_for(spark, base, rejected))
+    return report.select("request_id", "requested_by", "session_id", "reason", "state", "app_id", "user_name", "line_no", "line")
+
+
+def session_failure_causes(spark: SparkSession, base: str) -> DataFrame:
+    """Failed session starts by the first error in their logs: which causes hit most sessions and users."""
+    readiness = Rd.session_readiness(inputs.polls(spark, base), DEFAULT_START_TIMEOUT_S)
+    failed = readiness.where(F.col("outcome").isin(FAILED, TIMEOUT))
+    store = G.session_log_store(_log_lines(_fetches_for(spark, base, failed)))
+    return G.session_failure_causes(failed, inputs.registry(spark, base), store)

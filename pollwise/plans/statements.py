@@ -8,15 +8,16 @@ from pollwise.operators import readiness as Rd
 from pollwise.operators import statements as S
 from pollwise.plans import inputs
 from pollwise.schemas import DEFAULT_START_TIMEOUT_S
+from pollwise.sources import read_table
 
 
-def _outcomes(spark: SparkSession, base: str, with_times: bool = False) -> DataFrame:
-    return S.statement_outcomes(inputs.statement_polls(spark, base), with_times=with_times)
+def _outcomes(spark: SparkSession, base: str, *fields: str, with_times: bool = False) -> DataFrame:
+    return S.statement_outcomes(inputs.statement_polls(spark, base), with_times, fields)
 
 
 def statement_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """First final poll of every statement, classified, with output text and error."""
-    return _outcomes(spark, base)
+    return _outcomes(spark, base, *S.OUTPUT_FIELDS)
 
 
 def statement_latency(spark: SparkSession, base: str) -> DataFrame:
@@ -31,18 +32,18 @@ def statement_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def error_name_counts(spark: SparkSession, base: str) -> DataFrame:
     """Error names of statements that failed in user code, with statement and session counts."""
-    return S.error_name_counts(_outcomes(spark, base))
+    return S.error_name_counts(_outcomes(spark, base, "ename"))
 
 
 def error_message_templates(spark: SparkSession, base: str) -> DataFrame:
     """Error messages grouped into templates (quoted names become ?, digit runs become #), with
     counts and an example."""
-    return S.error_message_templates(_outcomes(spark, base))
+    return S.error_message_templates(_outcomes(spark, base, "evalue"))
 
 
 def statement_output_search(spark: SparkSession, base: str, term: str = "Only Showing") -> DataFrame:
     """Statements whose output text contains ``term``, ignoring case."""
-    return S.statement_output_search(_outcomes(spark, base), term)
+    return S.statement_output_search(_outcomes(spark, base, "text"), term)
 
 
 def repeated_code_submissions(spark: SparkSession, base: str) -> DataFrame:
@@ -52,7 +53,7 @@ def repeated_code_submissions(spark: SparkSession, base: str) -> DataFrame:
 
 def largest_outputs_top_k(spark: SparkSession, base: str) -> DataFrame:
     """The ten statements with the longest output text."""
-    return S.largest_outputs_top_k(_outcomes(spark, base), 10)
+    return S.largest_outputs_top_k(_outcomes(spark, base, "text"), 10)
 
 
 def job_run_report(spark: SparkSession, base: str) -> DataFrame:
@@ -75,3 +76,13 @@ def session_statement_mix(spark: SparkSession, base: str) -> DataFrame:
 def user_statement_summary(spark: SparkSession, base: str) -> DataFrame:
     """Statements, code errors and aborts per listed user."""
     return S.user_statement_summary(_outcomes(spark, base), inputs.registry(spark, base))
+
+
+def failed_code_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """When the code of each failed statement next succeeded, to tell flaky jobs from broken ones."""
+    return S.failed_code_recovery(inputs.statement_polls(spark, base))
+
+
+def statement_progress_stalls(spark: SparkSession, base: str) -> DataFrame:
+    """Running statements whose progress did not rise for over 15 minutes, to spot hung jobs."""
+    return S.statement_progress_stalls(read_table(spark, base, "progress_polls"))

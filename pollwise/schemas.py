@@ -60,6 +60,8 @@ STATEMENT_POLLS = T.StructType([
     T.StructField("output", STATEMENT_OUTPUT),
 ])
 
+PROGRESS_POLLS = T.StructType([f for f in STATEMENT_POLLS.fields if f.name not in ("code", "output")])
+
 LOG_PAGES = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("session_id", T.LongType()),
@@ -90,6 +92,7 @@ ID_REQUESTS = T.StructType([
 TABLE_SCHEMAS = {
     "session_polls": SESSION_POLLS,
     "statement_polls": STATEMENT_POLLS,
+    "progress_polls": PROGRESS_POLLS,
     "log_pages": LOG_PAGES,
     "listing_pages": LISTING_PAGES,
     "id_requests": ID_REQUESTS,

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "pollwise" / "plans" / "sql"
-TABLES = ("session_polls", "statement_polls", "log_pages", "listing_pages", "id_requests", "orders")
+TABLES = ("session_polls", "statement_polls", "progress_polls", "log_pages", "listing_pages", "id_requests", "orders")
 
 
 def data_dir(scale: str) -> str:

@@ -138,12 +138,12 @@ def test_log_lines_and_excerpts(spark, hot_keys):
     store = G.session_log_store(lines)
     got = sorted((r.session_id, r.line_no, r.line) for r in store.collect())
     assert got == [(7, 0, "a"), (7, 1, ""), (9, 5, "x"), (9, 6, "Y"), (9, 7, "x"), (9, 8, "z")]
-    head = sorted((r.session_id, r.line_no) for r in G.log_excerpt(store, 3, "head").collect())
-    tail = sorted((r.session_id, r.line_no) for r in G.log_excerpt(store, 3, "tail").collect())
+    head = sorted((r.session_id, r.line_no) for r in G.log_excerpt(fetches, 3, "head").collect())
+    tail = sorted((r.session_id, r.line_no) for r in G.log_excerpt(fetches, 3, "tail").collect())
     assert head == [(7, 0), (7, 1), (9, 5), (9, 6), (9, 7)]
     assert tail == [(7, 0), (7, 1), (9, 6), (9, 7), (9, 8)]
     with pytest.raises(ValueError):
-        G.log_excerpt(store, 3, "middle")
+        G.log_excerpt(fetches, 3, "middle")
 
 
 def test_failure_without_details_or_log_gives_one_row(spark):
