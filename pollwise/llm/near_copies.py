@@ -5,13 +5,17 @@ from the start. Every class has a signature of minimum hashes, cut into ``TREES`
 key gives one sorted order of all classes, which is a prefix tree laid out flat. Classes that
 follow each other there share the longest prefixes, and they become candidates as long as
 they share at least ``SHARED`` hashes. In a region where more than ``WINDOW`` classes share
-a prefix, only the closest in the order are compared, so the search goes as deep as the
+a prefix, the closest in the order are compared first, so the search goes as deep as the
 region is dense. Every candidate is confirmed on the full sets before it links two classes.
 
 Classes with many candidates first confirm their most similar ones, which joins most dense
 groups. In a second pass over these classes the sorted orders carry their full sets, so that
 every candidate that still lies between different groups is compared where it is found, and
 only links leave the task.
+
+Where a region of more than ``WINDOW`` classes still holds several groups, as with pages of one
+long template, the links that remain between them are found by their rarest shingles, which
+misses none.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.llm.components import stars
@@ -254,6 +258,45 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * both >= SIMILARITY_PERCENT * (F.size("one") + F.size("other") - both)).select("a", "b"))
 
 
+def _overfull(classes: DataFrame) -> DataFrame:
+    """The ``classes`` (id, keys, component) in regions of several groups that are too large for
+    each class to meet all others. Regions go by their hash, so a few more may be returned."""
+    hashes = [F.xxhash64(F.lit(tree), F.substring("keys", 4 * KEY_HASHES * tree + 1, 4 * SHARED)) for tree in range(TREES)]
+    rows = classes.select("id", "component", F.explode(F.array(*hashes)).alias("region"))
+    large = (rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+             .where((F.col("n") > WINDOW + 1) & (F.col("least") != F.col("most"))))
+    return rows.join(large, "region", "left_semi").select("id", "component").distinct()
+
+
+def _rare_pairs(sets: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs (a, b) of different components among ``sets`` (id, component, shingles), with all
+    that are similar enough.
+
+    With shingles in one order from rare to common, the first that two sets share bounds what
+    they can share in all. For similar sets it therefore lies in the first quarter of the larger
+    set and the first seventh of the smaller one (at 75 %), where common shingles are seldom.
+    Sets of a shingle's most frequent component are not paired with each other.
+    """
+    most, differ = SIMILARITY_PERCENT, 100 - SIMILARITY_PERCENT
+    rows = sets.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    known = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("shingle").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("components"),
+                                     F.max(F.struct("n", "component"))["component"].alias("main")))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle")) - 1
+    starts = work.save(rows.join(known, "shingle").withColumn("place", place)
+                       .where((100 * F.col("place") <= differ * F.col("size")) & (F.col("components") > 1))
+                       .select("shingle", "id", "component", "size", "place", (F.col("component") == F.col("main")).alias("main")), "starts")
+    small = starts.where((100 + most) * F.col("place") <= differ * F.col("size")).select("shingle", F.struct("*").alias("x"))
+    large = starts.select("shingle", F.struct("*").alias("y"))
+    size = F.col("x.size") + F.col("y.size")
+    shared = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    fits = ((F.col("x.component") != F.col("y.component")) & (F.col("x.size") <= F.col("y.size"))
+            & ((100 + most) * shared >= most * size))
+    pairs = (small.join(large.where("not y.main"), "shingle").where(fits)
+             .union(small.where("not x.main").join(large.where("y.main"), "shingle").where(fits)))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
@@ -282,6 +325,14 @@ def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -
         links = _candidates(work.save(packed, "crowded"), None, work)
         groups = stars(links.union(groups.select("node", "component")), work)
 
+    placed = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "keys", F.coalesce("component", "id").alias("component"))
+    overfull = work.save(_overfull(placed), "overfull")
+    if not overfull.isEmpty():
+        listed = _probably_in(texts, overfull.select("id")).mapInArrow(_listed, "id long, shingles array<long>")
+        sets = work.save(listed.dropDuplicates(["id"]).join(overfull, "id"), "sets")
+        links = _linked(_rare_pairs(sets, work), sets)
+        groups = stars(links.union(groups.select("node", "component")), work)
+
     ids = classes.select("set", F.col("id").alias("node")).join(groups, "node", "left")
     whole = described.select("id", "n_shingles", "set").join(
         ids.select("set", F.coalesce("component", "node").alias("component_id")), "set", "left")

@@ -3,6 +3,7 @@ import re
 
 import pytest
 from made_up import ODD, text
+from pyspark import cloudpickle
 
 from pollwise.llm import near_copies
 
@@ -60,5 +61,34 @@ def test_dense_groups_take_the_second_pass(spark, docs, monkeypatch):
     assert found == brute_force(docs)
 
 
+@pytest.fixture(scope="module")
+def pages():
+    """Made-up pages of one template, most just under the wanted similarity, some pairs just over it."""
+    template = [f"t{i}" for i in range(100)]
+    found = []
+    for i in range(300):
+        own = [f"p{i}w{j}" for j in range(17)]
+        if i % 4 == 1:
+            own[:2] = found[-1].split()[100:102]
+        found.append(" ".join(template + own))
+    random.Random(4).shuffle(found)
+    return list(enumerate(found))
+
+
+@pytest.fixture
+def small_window(monkeypatch):
+    """A window of few classes, in the Python workers too."""
+    monkeypatch.setattr(near_copies, "WINDOW", 4)
+    cloudpickle.register_pickle_by_value(near_copies)
+    yield
+    cloudpickle.unregister_pickle_by_value(near_copies)
+
+
+def test_regions_beyond_the_window_lose_no_links(spark, pages, small_window):
+    table = spark.createDataFrame(pages, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies.near_copy_groups(table).collect()}
+    assert found == brute_force(pages)
+
+
 def test_empty_table(spark):
     assert near_copies.near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
