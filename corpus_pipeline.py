@@ -28,18 +28,34 @@ def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return docs.where(quality_net.probability(F.col("text"), net) >= quality_net.GOOD)
 
 
+def numbered(docs: DataFrame, work: Workspace) -> DataFrame:
+    """Store the documents with a number ``_number`` for each row, since a ``doc_id`` can be null or repeated."""
+    return work.save(docs.withColumn("_number", F.monotonically_increasing_id()), "rows")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_copies.near_copy_groups(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """Keep one row of each group of near copies: the one with the smallest ``doc_id``, null last.
+
+    Texts without words are copies only where they repeat a ``doc_id``."""
+    rows = numbered(docs, Workspace(spark, "one-of-each"))
+    groups = near_copies.near_copy_groups(rows, key="_number").select("_number", "component_id", (F.col("n_shingles") > 0).alias("_worded"))
+    group = [F.when(F.col("_worded"), F.col("component_id")), F.when(~F.col("_worded"), F.col("doc_id")),
+             F.when(~F.col("_worded") & F.col("doc_id").isNull(), F.col("_number"))]
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text", "_number"))
+    kept = (rows.select("_number", "doc_id", F.xxhash64("text").alias("_text")).join(groups, "_number")
+            .groupBy(*group).agg(first["_number"].alias("_number")).select("_number"))
+    return rows.join(kept, "_number", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target sizes."""
-    sizes = Workspace(spark, "mix").save(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
-    copies = mixing.mix(sizes, mixing.source_targets(sizes)).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    taken = docs.join(copies, docs["doc_id"] == copies["_id"])
-    return mixing.repeat_rows(taken).select(docs.columns)
+    work = Workspace(spark, "mix")
+    rows = numbered(docs, work)
+    name = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    sizes = work.save(rows.select("_number", name.alias("_name"), "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    mixed = mixing.mix(sizes, mixing.source_targets(sizes), key="_name")
+    copies = work.save(mixed.where("copies > 0").select("_number", "copies"), "copies")
+    return mixing.repeat_rows(rows.join(copies, "_number")).select(docs.columns)
 
 
 def batches(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
