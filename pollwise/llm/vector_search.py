@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 LEAF = 128
 SHARD_ROWS = 8192
-#: Slack for rounding when distances are compared.
+#: Slack for rounding when cosines are compared.
 SLACK = 1e-9
+#: The same for distances: near zero, the square root turns an error of 1e-16 into one of 1e-8.
+DISTANCE_SLACK = 1e-6
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -54,7 +56,7 @@ class Nearest:
 
     def reach(self, queries: np.ndarray) -> np.ndarray:
         worst = self.scores[queries, -1]
-        return np.where(np.isfinite(worst), np.sqrt(np.maximum(2 - 2 * worst, 0)), np.inf) + SLACK
+        return np.where(np.isfinite(worst), np.sqrt(np.maximum(2 - 2 * worst, 0)), np.inf) + DISTANCE_SLACK
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         rough = self.vectors[queries] @ vectors.T

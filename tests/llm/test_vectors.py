@@ -26,6 +26,19 @@ def test_factor_one_equals_brute_force(spark, shard_rows):
     assert [tuple(r) for r in found] == expected
 
 
+@pytest.mark.parametrize("size", [8, 16, 50, 100])
+def test_many_equal_vectors_keep_the_order_of_ties(size):
+    for seed in range(12):
+        rng = np.random.default_rng(seed)
+        vectors = rng.standard_normal((700, size))
+        vectors[:401] = vectors[0]
+        ids = rng.permutation(700)
+        best = vector_search.Nearest(ids[:401:20], vector_search.unit(vectors[:401:20]), 5)
+        vector_search.VantageTree(ids, vectors, 1.0).search(best)
+        copies = np.sort(ids[:401])
+        assert best.found.tolist() == [copies[copies != i][:5].tolist() for i in ids[:401:20]]
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 1), (50, [1.0, 1.0], 1)], SCHEMA)
     assert {(r.query_id, r["rank"], r.vec_id) for r in vector_search.nearest(table, table).collect()} == {(0, 1, 50), (50, 1, 0)}
