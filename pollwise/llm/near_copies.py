@@ -148,8 +148,8 @@ _FOUND = "a long, b long, side int, key binary, code binary, id long, component
 def _neighbours(batches: Iterator[pa.RecordBatch], confirmed: int | None, sides: bool) -> Iterator[pa.RecordBatch]:
     """Candidates among sorted rows (key, code, id, component): rows with (a, b) are pairs of
     different components, rows with ``a`` alone are classes with more candidates than
-    ``confirmed``. If that is None, ``code`` holds full sets and the pairs are links. With ``sides``, the rows that may have neighbours in the partition before
-    or after are returned too, under the number of the border."""
+    ``confirmed``. If that is None, ``code`` holds full sets and the pairs are links. With ``sides``, the rows that may have neighbours in partitions before or
+    after are returned too: those at the start of partition p as side 2p, those at its end as 2p + 1."""
     width = 1 + 4 * SHARED
     task = TaskContext.get().partitionId() if sides else 0
     held: pa.Table | None = None
@@ -212,9 +212,27 @@ def _neighbours(batches: Iterator[pa.RecordBatch], confirmed: int | None, sides:
             last = int(np.searchsorted(region, region[-1]))
             held = table.slice(max(last, n - WINDOW))
     if sides and held is not None:
-        yield rows(held, task)
-        if task:
-            yield rows(pa.concat_tables(opening), task - 1)
+        yield rows(held, 2 * task + 1)
+        yield rows(pa.concat_tables(opening), 2 * task)
+
+
+def _borders(edges: DataFrame) -> DataFrame:
+    """The sides that meet at each border (side, border). The start of a partition meets the ends
+    of as many partitions before it as its region spans, until they hold ``WINDOW`` rows."""
+    region = F.first(F.substring("key", 1, 1 + 4 * SHARED))
+    ends = {r.side: (bytes(r.region), r.n) for r in edges.groupBy("side").agg(region.alias("region"), F.count(F.lit(1)).alias("n")).collect()}
+    parts = sorted(side // 2 for side in ends if side % 2)
+    meet = []
+    for at, part in enumerate(parts):
+        before, rows = [], 0
+        for other in reversed(parts[:at]):
+            if rows >= WINDOW or ends[2 * other + 1][0] != ends[2 * part][0]:
+                break
+            before.append((2 * other + 1, part))
+            rows += ends[2 * other + 1][1]
+        if before:
+            meet += [(2 * part, part), *before]
+    return edges.sparkSession.createDataFrame(meet, "side int, border int")
 
 
 def _candidates(classes: DataFrame, confirmed: int | None, work: Workspace) -> DataFrame:
@@ -228,7 +246,8 @@ def _candidates(classes: DataFrame, confirmed: int | None, work: Workspace) -> D
     tasks = int(work.spark.conf.get("spark.sql.shuffle.partitions"))
     found = work.save(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
                       .mapInArrow(partial(_neighbours, confirmed=confirmed, sides=True), _FOUND), "candidates")
-    borders = (found.where("side is not null").repartition("side").sortWithinPartitions("side", *order)
+    edges = found.where("side is not null")
+    borders = (edges.join(F.broadcast(_borders(edges)), "side").repartition("border").sortWithinPartitions("border", *order)
                .select("key", "code", "id", "component")
                .mapInArrow(partial(_neighbours, confirmed=confirmed, sides=False), _FOUND))
     return found.where("side is null").union(borders).select("a", "b").distinct()

@@ -6,6 +6,7 @@ from made_up import ODD, text
 from pyspark import cloudpickle
 
 from pollwise.llm import near_copies
+from pollwise.llm.storage import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -90,5 +91,22 @@ def test_regions_beyond_the_window_lose_no_links(spark, pages, small_window):
     assert found == brute_force(pages)
 
 
+def test_regions_may_span_many_partitions(spark, monkeypatch):
+    """Forty classes with the same keys, of which only the first and the last have like codes."""
+    codes = [bytes([i % 39]) * near_copies.CODE_BYTES for i in range(40)]
+    monkeypatch.setattr(near_copies, "TREES", 1)
+    keys = bytes(4 * near_copies.KEY_HASHES)
+    classes = spark.createDataFrame([(i, keys, code, i) for i, code in enumerate(codes)], "id long, keys binary, code binary, component long")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = near_copies._candidates(classes, 3, Workspace(spark, "test")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [tuple(r) for r in found] == [(0, 39)]
+
+
 def test_empty_table(spark):
     assert near_copies.near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
