@@ -42,7 +42,7 @@ SHARED = 2
 WINDOW = 1000
 CODE_BYTES = 64
 #: Share of equal code bytes below which a pair of the wanted similarity is all but impossible.
-LEAST_ALIKE = 0.56
+LEAST_ALIKE = 0.45
 FIRST_CONFIRMED = 3
 FILTER_BITS = 1 << 25
 

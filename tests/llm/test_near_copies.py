@@ -108,5 +108,13 @@ def test_regions_may_span_many_partitions(spark, monkeypatch):
     assert [tuple(r) for r in found] == [(0, 39)]
 
 
+def test_unlikely_codes_lose_no_link(spark):
+    """Two made-up texts that are 75.8 % alike, with only 34 of 64 code bytes in common."""
+    shared = [f"s3978w{i}" for i in range(104)]
+    texts = [(n, " ".join(shared + [f"{x}3978v{i}" for i in range(16)])) for n, x in enumerate("ab")]
+    found = near_copies.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_empty_table(spark):
     assert near_copies.near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
