@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwise.llm import (
+    alignment,
+    fingerprints,
     language_id,
     mixing,
     near_copies,
     packing,
     quality_net,
     quality_rules,
+    source_audit,
     token_files,
     toxicity,
     vector_search,
@@ -19,7 +22,7 @@ from pollwise.llm import (
 )
 from pollwise.llm.sampling import fold
 from pollwise.llm.storage import Workspace
-from pollwise.llm.tokens import vocabulary_path
+from pollwise.llm.tokens import vocabulary_folder, vocabulary_path
 from pollwise.sources import read_table
 
 
@@ -99,3 +102,18 @@ def document_rules(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     model = quality_rules.train(docs, read_table(spark, base, "labels"))
     return docs.select("doc_id", quality_rules.judge(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of all documents, and how like each is to its edited text and to the next document."""
+    return fingerprints.fingerprint_documents(read_table(spark, base, "documents"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and by which terms."""
+    return source_audit.audit_sources(read_table(spark, base, "documents"))
+
+
+def document_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """The tokens of all documents in two tokenizers, aligned over the same bytes."""
+    return alignment.align_documents(read_table(spark, base, "documents"), vocabulary_folder())

@@ -37,9 +37,14 @@ _SIGNS = np.isin(np.arange(256), [0x97, 0xB7])
 _encoders: dict[str, Encoder] = {}
 
 
+def vocabulary_folder() -> str:
+    """The folder of vocabulary files that TOKENIZER_DIR names."""
+    return os.environ["TOKENIZER_DIR"]
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The tokenizer file in ``folder``, or in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return os.path.join(folder or vocabulary_folder(), VOCABULARY)
 
 
 def encoder(path: str) -> Encoder:
