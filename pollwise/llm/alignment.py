@@ -35,9 +35,9 @@ from pollwise.llm.textbytes import WORD_BYTE, Block, blocks, row_of, span_hashes
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Bytes of text whose pieces share one table, and which a task later scores together.
-GROUP_BYTES = 64 << 20
+GROUP_BYTES = 16 << 20
 #: Bytes of text that are cut and looked up together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 19
 #: New pieces that are encoded in one go.
 JOINED_PIECES = 256
 _SPACE_SIGN = "▁"
@@ -251,6 +251,7 @@ class Pieces:
         """The distinct linked pairs of ids, how often each is linked, and every piece's links as
         places among them with where each piece's begin."""
         links = np.concatenate([np.zeros(0, np.int64), *self.links])
+        self.links = [links]
         sizes = self.counts[:, 3]
         pair, place = np.unique(links, return_inverse=True)
         times = np.zeros(len(pair), np.int64)
@@ -278,17 +279,19 @@ def _described(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Re
         names = ["pair", "times", "place", "first"]
         return rows({c: pa.array([x.astype(np.int64).tobytes()], pa.binary()) for c, x in zip(names, pieces.pairs(), strict=True)})
 
+    space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
     for batch in batches:
-        space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
-        texts = pc.binary_join_element_wise(space, pc.fill_null(batch.column(1), "").cast(pa.large_string()), nothing)
-        for block in blocks(texts, BLOCK_BYTES):
-            counts, digests, held = pieces.describe(block)
-            yield rows({"key": batch.column(0).slice(block.first, len(held)), **{c: pa.array(counts[:, i]) for i, c in enumerate(_COUNTS)},
-                        "groups_sha256": pa.array(digests, pa.string()), "pieces": pa.array(held, pa.binary())})
-            size += len(block.data)
-            if size > GROUP_BYTES:
-                yield closing()
-                pieces, size, groups = Pieces(tokens), 0, groups + 1
+        step = max(1, len(batch) * 8 * BLOCK_BYTES // max(batch.nbytes, 1))
+        for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+            texts = pc.binary_join_element_wise(space, pc.fill_null(part.column(1), "").cast(pa.large_string()), nothing)
+            for block in blocks(texts, BLOCK_BYTES):
+                counts, digests, held = pieces.describe(block)
+                yield rows({"key": part.column(0).slice(block.first, len(held)), **{c: pa.array(counts[:, i]) for i, c in enumerate(_COUNTS)},
+                            "groups_sha256": pa.array(digests, pa.string()), "pieces": pa.array(held, pa.binary())})
+                size += len(block.data)
+                if size > GROUP_BYTES:
+                    yield closing()
+                    pieces, size, groups = Pieces(tokens), 0, groups + 1
     if size:
         yield closing()
 

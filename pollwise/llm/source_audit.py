@@ -29,7 +29,7 @@ SMOOTHING = 5
 TERMS_SHOWN = 50
 #: Partial counts a task holds before it hands them on.
 HELD_COUNTS = 1_000_000
-#: Counts (terms times sources) in a shard.
+#: Counts of terms by source in a shard, if all languages have equally many.
 SHARD_COUNTS = 100_000
 
 _GROUP = ["lang", "source"]
@@ -149,14 +149,14 @@ def audit_sources(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     totals = kept.groupBy(*_GROUP).agg(F.sum("n").alias("total"))
     sources = (counts.where("term is null").select(*_GROUP).join(totals, _GROUP, "left").join(size, "lang", "left")
                .select(*_GROUP, F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms")))
-    languages = sources.groupBy("lang").agg(F.sum("total").alias("total"), F.max("terms").alias("terms"), F.count(F.lit(1)).alias("sources"))
-    shards = languages.select("lang", F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / SHARD_COUNTS)).cast("int").alias("shards"))
-    every = sources.union(languages.select("lang", F.lit(None).cast("string"), "total", "terms")).join(shards, "lang")
-    heads = every.select("lang", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "source",
-                         F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("n"), "total", "terms")
-    dealt = kept.join(shards, "lang").select(
-        "lang", F.pmod(F.xxhash64("term"), F.col("shards")).cast("int").alias("shard"), "source", "term", "n",
-        F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("terms"))
+    languages = sources.groupBy("lang").agg(F.sum("total").alias("total"), F.max("terms").alias("terms"))
+    shards = 1 + kept.count() // SHARD_COUNTS
+    every = sources.union(languages.select("lang", F.lit(None).cast("string"), "total", "terms"))
+    nothing = F.lit(0).cast("long")
+    heads = every.select("lang", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "source",
+                         F.lit(None).cast("string").alias("term"), nothing.alias("n"), "total", "terms")
+    dealt = kept.select("lang", F.pmod(F.xxhash64("term"), F.lit(shards)).cast("int").alias("shard"), "source", "term", "n",
+                        nothing.alias("total"), nothing.alias("terms"))
     found = heads.union(dealt).groupBy("lang", "shard").applyInArrow(lambda key, rows: _diverge(key, rows, shown), _FOUND)
     summed = found.groupBy(*_GROUP, "part", "item").agg(F.sum("value").alias("value"))
     order = Window.partitionBy(*_GROUP, "part").orderBy(F.desc("value"), "item")
