@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Spark's text source unpacks files by their ending. An unpacker that changes nothing is put between
+#: ".gz" and all longer endings in the order in which endings are looked up, so that none is found for
+#: files in ".gz": their bytes are read as they are, in ranges. The setting has a longer name in the
+#: Hadoop classes that come with Spark.
+_AS_STORED = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+              "io.compress.passthrough.extension": ".!.gz", "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".!.gz"}
+
+
 def write_records(records: DataFrame, column: str, path: str) -> None:
     """Write a binary column, one file per partition. Records must end in a zero byte, which
     the rows leave out."""
@@ -19,7 +27,8 @@ def write_records(records: DataFrame, column: str, path: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str, marker: bytes) -> DataFrame:
-    """What follows each ``marker``, up to the next: (record, file, range_start), in file order."""
-    return (spark.read.option("lineSep", marker.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
+    """What follows each ``marker``, up to the next: (record, file, range_start), in file order.
+    A file's first record is what lies before the first marker."""
+    return (spark.read.options(**_AS_STORED).option("lineSep", marker.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
             .select(F.col("value").cast("binary").alias("record"), F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.file_block_start").alias("range_start")))

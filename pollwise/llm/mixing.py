@@ -53,18 +53,20 @@ def mix(docs: DataFrame, targets: DataFrame, key: str = "doc_id", seed: int = 17
     """Add ``source_size``, ``target`` and ``copies`` to documents with ``source`` and ``size``.
 
     ``copies`` says how often the mix takes a document, from 0 to ``MOST_REPEATS``. Reruns
-    over the same rows agree. Documents of a source without words are not taken.
+    over the same rows agree. Documents of a source without words are not taken. Columns of
+    the documents that have the name of an added one are replaced.
     """
-    targets = targets.withColumnRenamed("source", "_source")
-    joined = docs.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    order = F.struct(F.floor(F.log2(F.col("size") + 1)).alias("class"), lanes(F.col("documents"), key, F.lit(seed)).alias("lane"))
-    placed = number_rows(joined.withColumn("_lane", order), "place", "_lane", ["size", key], "_row")
+    kept = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
+    rows = docs.select(F.struct(*kept).alias("doc"), F.col(key).alias("key"), F.col("source").alias("_source"), F.col("size").alias("words"))
+    joined = rows.join(targets, F.col("_source").eqNullSafe(F.col("source")))
+    order = F.struct(F.floor(F.log2(F.col("words") + 1)).alias("class"), lanes(F.col("documents"), "key", F.lit(seed)).alias("lane"))
+    placed = number_rows(joined.withColumn("lane", order), "place", "lane", ["words", "key"], "row")
     each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    passed = F.floor((F.col("_row") + 1) * each + offset) - F.floor(F.col("_row") * each + offset)
-    return placed.withColumn("copies", passed).drop("_lane", "_row", "place", "documents")
+    passed = F.floor((F.col("row") + 1) * each + offset) - F.floor(F.col("row") * each + offset)
+    return placed.select("doc.*", "source_size", "target", passed.alias("copies"))
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """Return every row as often as its ``copies`` say."""
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy")
+    return mixed.where("copies > 0").select(F.struct("*").alias("doc"), F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

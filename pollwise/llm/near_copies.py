@@ -21,6 +21,7 @@ misses none.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from functools import partial
 
@@ -45,6 +46,8 @@ CODE_BYTES = 64
 LEAST_ALIKE = 0.45
 FIRST_CONFIRMED = 3
 FILTER_BITS = 1 << 25
+#: Bytes of the sorted orders that are searched at a time.
+SLICE_BYTES = 1 << 24
 
 _draw = np.random.default_rng(11)
 _SALTS = _draw.integers(0, 1 << 32, TREES * KEY_HASHES, dtype=np.uint32)
@@ -162,8 +165,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch], confirmed: int | None, sides:
                                ["a", "b", "side", "key", "code", "id", "component"])
 
     for batch in batches:
-        for start in range(0, len(batch), 2000):
-            new = pa.Table.from_batches([batch.slice(start, 2000)])
+        step = max(1, min(2000, len(batch) * SLICE_BYTES // max(batch.nbytes, 1)))
+        for start in range(0, len(batch), step):
+            new = pa.Table.from_batches([batch.slice(start, step)])
             if not len(new):
                 continue
             table = new if held is None else pa.concat_tables([held, new])
@@ -232,7 +236,8 @@ def _borders(edges: DataFrame) -> DataFrame:
             rows += ends[2 * other + 1][1]
         if before:
             meet += [(2 * part, part), *before]
-    return edges.sparkSession.createDataFrame(meet, "side int, border int")
+    text = json.dumps([{"side": side, "border": border} for side, border in meet])
+    return edges.sparkSession.range(1).select(F.inline(F.from_json(F.lit(text), "array<struct<side int, border int>>")))
 
 
 def _candidates(classes: DataFrame, confirmed: int | None, work: Workspace) -> DataFrame:

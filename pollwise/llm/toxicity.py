@@ -44,23 +44,24 @@ def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (begin, end, sum) of a row of token scores.
 
     Only tokens above zero can open or close a segment, so only they are visited. A segment
-    is kept with the sums before and after it; a new one absorbs those before it while that
-    raises its sum."""
+    is kept with the sums before and after it, and with the place of the nearest earlier one
+    that starts at a lower sum. A new segment absorbs those before it while that raises its
+    sum; it follows these places, so the time grows in proportion to the tokens."""
     after = np.cumsum(scores)
-    held: list[tuple[float, float, int, int]] = []
+    held: list[tuple[float, float, int, int, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         high = float(after[at])
-        low, begin = high - float(scores[at]), at
+        low, begin, j = high - float(scores[at]), at, len(held) - 1
         while True:
-            j = len(held) - 1
             while j >= 0 and held[j][0] >= low:
-                j -= 1
+                j = held[j][4]
             if j < 0 or held[j][1] >= high:
                 break
-            low, begin = held[j][0], held[j][2]
+            low, _, begin, _, lower = held[j]
             del held[j:]
-        held.append((low, high, begin, at + 1))
-    return [(begin, end, high - low) for low, high, begin, end in held]
+            j = lower
+        held.append((low, high, begin, at + 1, j))
+    return [(begin, end, high - low) for low, high, begin, end, _ in held]
 
 
 @dataclass

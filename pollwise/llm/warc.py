@@ -131,7 +131,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """One row per record of the gzipped archives under ``path``: page_id, url, record_type,
     refers_to, payload_digest (SHA-256), payload_bytes, and ``payload`` if asked for (null in
     revisits). Size and digest of a response are taken from the payload read; a revisit gives
-    those of the payload it stands for."""
+    those of the payload it stands for. Equal rows written twice are read twice, an empty folder
+    of archives gives no rows, and a file that is no such archive raises an error."""
     names = [x.split()[0] for x in RECORDS.split(", ")]
 
     def rows(found: list[dict]) -> pa.RecordBatch:
@@ -140,10 +141,15 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def parsed(batches: Iterator[pa.RecordBatch], marker: bytes) -> Iterator[pa.RecordBatch]:
         def ranges() -> Iterator[tuple[tuple[str, int], bytes]]:
+            before = None
             for batch in batches:
-                for record, file, start in zip(*batch.columns, strict=True):
-                    if len(data := record.as_py()):
-                        yield (file.as_py(), start.as_py()), marker + data
+                for record, *place in zip(*batch.columns, strict=True):
+                    data, (file, start) = record.as_py(), (x.as_py() for x in place)
+                    if marker and data and start == 0 and before != (file, start):
+                        raise ValueError(f"{file} doesn't begin with a gzip member, so it is no archive of compressed records")
+                    before = file, start
+                    if data:
+                        yield before, marker + data
 
         found, held = [], 0
         for (file, start), pieces in groupby(ranges(), lambda x: x[0]):

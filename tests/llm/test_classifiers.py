@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from math import log2
+from time import perf_counter
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,14 @@ def test_segments_equal_repeated_best_splits():
         assert np.allclose([x[2] for x in found], [x[2] for x in split(scores)])
 
 
+def test_segment_search_takes_linear_time():
+    """Every third of 300,000 tokens above zero, and no two can be joined: a scan of all earlier ones would take minutes."""
+    scores = np.where(np.arange(300_000) % 3 == 0, 1.0, -0.9)
+    began = perf_counter()
+    assert len(toxicity.passages(scores)) == 100_000
+    assert perf_counter() - began < 10
+
+
 def test_rule_counts_equal_a_plain_count(spark):
     rng = random.Random(8)
     texts = [*ODD, "a\na\n", "a\n a\na", "b\r\nb\r\n", "a b c d e a b c d e", *("\n".join(text(rng, 4) for _ in range(i)) for i in range(30))]

@@ -52,3 +52,18 @@ def test_words_taken_meet_the_targets(docs):
 def test_empty_table(spark, docs):
     none = docs.where("false")
     assert mixing.mix(none, mixing.source_targets(none)).count() == 0
+
+
+def test_columns_named_like_added_ones(spark, docs):
+    named = docs.select("*", *(F.lit("x").alias(c) for c in ("place", "target", "documents", "copies", "lane", "row", "key", "doc")))
+    plain, mixed = (mixing.mix(x, mixing.source_targets(x)) for x in (docs, named))
+    columns = ["doc_id", "target", "copies"]
+    assert sorted(mixed.select(columns).collect()) == sorted(plain.select(columns).collect())
+    assert {r.place for r in mixed.collect()} == {"x"}
+
+
+def test_every_document_has_the_copies_that_its_place_gives(spark):
+    """One source of equal sizes and a target of 1.5 times its size: every second document is taken twice."""
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit(7).cast("long").alias("size"))
+    copies = [r["copies"] for r in mixing.mix(docs, mixing.source_targets(docs)).orderBy("doc_id").collect()]
+    assert sorted(set(zip(copies[::2], copies[1::2], strict=True))) in ([(1, 2)], [(2, 1)])
