@@ -29,8 +29,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame, work: Workspace) -> DataFrame:
-    """Store the documents with a number ``_number`` for each row, since a ``doc_id`` can be null or repeated."""
-    return work.save(docs.withColumn("_number", F.monotonically_increasing_id()), "rows")
+    """Store each document as ``doc`` with a ``number`` of its own, since a ``doc_id`` can be null or repeated."""
+    return work.save(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")), "rows")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -38,24 +38,26 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
     Texts without words are copies only where they repeat a ``doc_id``."""
     rows = numbered(docs, Workspace(spark, "one-of-each"))
-    groups = near_copies.near_copy_groups(rows, key="_number").select("_number", "component_id", (F.col("n_shingles") > 0).alias("_worded"))
-    group = [F.when(F.col("_worded"), F.col("component_id")), F.when(~F.col("_worded"), F.col("doc_id")),
-             F.when(~F.col("_worded") & F.col("doc_id").isNull(), F.col("_number"))]
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text", "_number"))
-    kept = (rows.select("_number", "doc_id", F.xxhash64("text").alias("_text")).join(groups, "_number")
-            .groupBy(*group).agg(first["_number"].alias("_number")).select("_number"))
-    return rows.join(kept, "_number", "left_semi").select(docs.columns)
+    groups = (near_copies.near_copy_groups(rows.select("number", "doc.text"), key="number")
+              .select("number", "component_id", (F.col("n_shingles") > 0).alias("worded")))
+    group = [F.when(F.col("worded"), F.col("component_id")), F.when(~F.col("worded"), F.col("doc_id")),
+             F.when(~F.col("worded") & F.col("doc_id").isNull(), F.col("number"))]
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text", "number"))
+    kept = (rows.select("number", "doc.doc_id", F.xxhash64("doc.text").alias("text")).join(groups, "number")
+            .groupBy(*group).agg(first["number"].alias("number")).select("number"))
+    # A hash table of the kept numbers spares sorting the texts.
+    return rows.join(kept.hint("shuffle_hash"), "number", "left_semi").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target sizes."""
     work = Workspace(spark, "mix")
     rows = numbered(docs, work)
-    name = F.struct("doc_id", F.xxhash64("text").alias("text"))
-    sizes = work.save(rows.select("_number", name.alias("_name"), "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
-    mixed = mixing.mix(sizes, mixing.source_targets(sizes), key="_name")
-    copies = work.save(mixed.where("copies > 0").select("_number", "copies"), "copies")
-    return mixing.repeat_rows(rows.join(copies, "_number")).select(docs.columns)
+    name = F.struct("doc.doc_id", F.xxhash64("doc.text").alias("text"))
+    sizes = work.save(rows.select("number", name.alias("name"), "doc.source", mixing.word_count(F.col("doc.text")).alias("size")), "sizes")
+    mixed = mixing.mix(sizes, mixing.source_targets(sizes), key="name")
+    copies = work.save(mixed.where("copies > 0").select("number", "copies"), "copies")
+    return mixing.repeat_rows(rows.join(copies.hint("shuffle_hash"), "number")).select("doc.*")
 
 
 def batches(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
