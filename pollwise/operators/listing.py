@@ -72,31 +72,35 @@ def session_registry(entries: DataFrame) -> DataFrame:
                       "first_seen", "last_seen", "times_seen")
 
 
-def registry_sightings(entries: DataFrame) -> DataFrame:
-    """Entries in the form in which a stored registry keeps its rows: the shown columns, the
-    version (last_seen, page_id, pos) they come from, and the replies that list the session."""
+def registry_rows(entries: DataFrame) -> DataFrame:
+    """Entries in the form in which a stored registry keeps its rows: the shown columns and the
+    version (last_seen, page_id, pos) they come from."""
     with_id = entries.where(F.col("id").isNotNull())
-    return session_summary(with_id, "cluster", F.col("fetched_at").alias("first_seen"), F.col("fetched_at").alias("last_seen"),
-                           "page_id", "pos", F.array("page_id").alias("pages"))
+    return session_summary(with_id, "cluster", F.col("fetched_at").alias("first_seen"), F.col("fetched_at").alias("last_seen"), "page_id", "pos")
 
 
-def combine_sightings(rows: DataFrame) -> DataFrame:
-    """One row per session id from any number of stored rows and new sightings. Maxima, minima
-    and sets don't depend on order or repetition, so neither does a registry merged this way."""
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per session id from any number of stored rows and new entries. Maxima and minima
+    don't depend on order or repetition, so neither does a registry merged this way."""
     shown = ["cluster", "state", "kind", "app_id", "user_name", "page_id", "pos"]
     merged = rows.groupBy("id").agg(
         F.max_by(F.struct(*shown), F.struct("last_seen", "page_id", "pos")).alias("_n"),
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-        F.array_distinct(F.flatten(F.collect_set("pages"))).alias("pages"))
-    return merged.select("id", *(F.col(f"_n.{c}").alias(c) for c in shown), "first_seen", "last_seen", "pages").select(rows.columns)
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    return merged.select("id", *(F.col(f"_n.{c}").alias(c) for c in shown), "first_seen", "last_seen").select(rows.columns)
 
 
 def merge_registry(path: str, entries: DataFrame) -> DataFrame:
-    """Merge listing entries into the registry stored at ``path``; returns it as
-    :func:`session_registry` does."""
-    table = merge_into(path, registry_sightings(entries), ["id"], combine_sightings)
-    return table.select("id", "cluster", "state", "kind", "app_id", "user_name", "first_seen", "last_seen",
-                        F.size("pages").cast("bigint").alias("times_seen"))
+    """Merge listing entries into the registry stored under ``path``; returns it as
+    :func:`session_registry` does.
+
+    Which reply listed which session is a table of its own, with a short row for each such
+    sighting. So replies are counted once however often they are merged, and the row of a
+    session doesn't grow with the number of times it was listed."""
+    table = merge_into(f"{path}/sessions", registry_rows(entries), ["id"], newest_rows)
+    sightings = entries.where(F.col("id").isNotNull()).select("id", "page_id")
+    seen = merge_into(f"{path}/sightings", sightings, ["id", "page_id"], DataFrame.distinct)
+    times = seen.groupBy("id").agg(F.count(F.lit(1)).alias("times_seen"))
+    return table.join(times, "id").select("id", "cluster", "state", "kind", "app_id", "user_name", "first_seen", "last_seen", "times_seen")
 
 
 def sessions_owned_by(entries: DataFrame, user_name: str | None) -> DataFrame:

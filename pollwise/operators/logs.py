@@ -7,7 +7,7 @@ maximum, so merging fetches in any split, order or more than once gives the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions import log_level, log_message
@@ -62,7 +62,21 @@ def _covered_ranges(starts: DataFrame) -> DataFrame:
 
 
 def log_excerpt(fetches: DataFrame, n: int = DEFAULT_LOG_LINES, side: str = "head") -> DataFrame:
-    """Each session's ``n`` lowest (head) or highest (tail) stored line numbers with their text.
+    """Each session's ``n`` lowest (head) or highest (tail) stored line numbers with their text."""
+    return excerpt_versions(fetches, n, side).select(*STORE_KEY, "line")
+
+
+def newest_tail(versions: DataFrame, n: int = DEFAULT_LOG_LINES) -> DataFrame:
+    """The ``n`` highest lines of each session from any number of line versions, newest text first.
+
+    A line among the highest of all is among the highest of every part that holds it. Tails
+    of parts, as :func:`excerpt_versions` gives them, therefore combine to the tail of the whole."""
+    place = F.row_number().over(Window.partitionBy("session_id").orderBy(F.desc("line_no")))
+    return log_store_versions(versions).withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
+def excerpt_versions(fetches: DataFrame, n: int, side: str) -> DataFrame:
+    """The lines of :func:`log_excerpt` with the fetch that each text comes from.
 
     Where the excerpt ends follows from the fetches' line ranges; the fetched arrays are cut
     there before their lines are spread out, so no other text is sorted or moved.
@@ -84,7 +98,7 @@ def log_excerpt(fetches: DataFrame, n: int = DEFAULT_LOG_LINES, side: str = "hea
         "fetch_id", "session_id", "fetched_at",
         F.when(cut, F.col("from_line") + skipped).otherwise(F.col("from_line")).alias("from_line"),
         F.when(cut, F.slice("log", skipped + 1, kept)).otherwise(F.col("log")).alias("log"))
-    return session_log_store(log_lines(shortened))
+    return log_store_versions(log_lines(shortened))
 
 
 def log_level_counts(store: DataFrame) -> DataFrame:

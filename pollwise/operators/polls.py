@@ -41,6 +41,30 @@ def session_state_durations(polls: DataFrame) -> DataFrame:
         (F.sum(dur_us) / F.lit(1_000_000.0)).alias("seconds"), F.count(F.lit(1)).alias("polls"))
 
 
+def daily_usage_by_user(polls: DataFrame, registry: DataFrame, cores: int = 4) -> DataFrame:
+    """Per UTC day and user (null for sessions never listed): sessions that held executors, for
+    how many seconds, how many of them idle, and the core hours of ``cores`` cores each.
+
+    A poll's state lasts until the session's next poll; only ended sessions hold nothing. Time
+    across midnight is split between the days, in whole microseconds, so the days of a session
+    add up to its usage exactly."""
+    day_us = 86_400_000_000
+    state = F.coalesce(clean_state(F.col("state")), F.lit(""))
+    scanned = sequence_scan(polls.select("poll_id", "session_id", "seq", "ts", state.alias("state")), "session_id", "seq",
+                            lead=["ts"], distinct_on="poll_id")
+    held = scanned.where(~F.col("state").isin(*TERMINAL_SESSION_STATES)).select(
+        "session_id", F.col("state") == "idle", F.unix_micros("ts"), F.unix_micros("next_ts")).toDF("session_id", "idle", "from", "to").where("`to` > `from`")
+    first, last = (F.floor(c / day_us) for c in (F.col("from"), F.col("to") - 1))
+    split = held.select("*", F.explode(F.sequence(first, last)).alias("n"))
+    spent = F.least(F.col("to"), (F.col("n") + 1) * day_us) - F.greatest(F.col("from"), F.col("n") * day_us)
+    per_session = split.groupBy("session_id", "n").agg(F.sum(spent).alias("held"), F.sum(F.when(F.col("idle"), spent).otherwise(0)).alias("idle"))
+    users = registry.select(F.col("id").alias("session_id"), "user_name")
+    held_s = F.sum("held") / 1_000_000.0
+    return per_session.join(users, "session_id", "left").groupBy(F.date_from_unix_date(F.col("n").cast("int")).alias("day"), "user_name").agg(
+        F.count(F.lit(1)).alias("sessions"), held_s.alias("held_seconds"), (F.sum("idle") / 1_000_000.0).alias("idle_seconds"),
+        (held_s * cores / 3600).alias("core_hours"))
+
+
 def state_transition_counts(polls: DataFrame) -> DataFrame:
     """Changes of clean state between consecutive known-state polls, per cluster."""
     known = polls.select(
@@ -187,7 +211,7 @@ def listing_poll_reconciliation(polls: DataFrame, entries: DataFrame) -> DataFra
 
 
 __all__ = [
-    "latest_session_state", "session_state_durations", "state_transition_counts", "session_lifetimes",
+    "latest_session_state", "session_state_durations", "daily_usage_by_user", "state_transition_counts", "session_lifetimes",
     "late_poll_report", "busy_episodes", "concurrent_sessions_peak", "state_value_audit",
     "orphan_poll_sessions", "listing_poll_reconciliation", "hourly_session_states",
 ]

@@ -50,7 +50,8 @@ def merge_into(path: str, changes: DataFrame, key: Sequence[str | Column], combi
         both = both.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
         both.write.parquet(f"{staged}/merged")
         new = spark.read.parquet(f"{staged}/merged")
-    (new.repartition(_BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # As many tasks write a bucket as its size asks for.
+    (new.hint("rebalance", _BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(_BUCKET).parquet(path))
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

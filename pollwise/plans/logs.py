@@ -9,6 +9,7 @@ from pollwise.operators import listing as L
 from pollwise.operators import logs as G
 from pollwise.operators import readiness as Rd
 from pollwise.operators import resolve as R
+from pollwise.operators import session_history as H
 from pollwise.operators import statements as S
 from pollwise.plans import inputs
 from pollwise.plans.streams import work_dir
@@ -108,3 +109,8 @@ def session_failure_causes(spark: SparkSession, base: str) -> DataFrame:
     failed = readiness.where(F.col("outcome").isin(FAILED, TIMEOUT))
     store = G.session_log_store(_log_lines(_fetches_for(spark, base, failed)))
     return G.session_failure_causes(failed, inputs.registry(spark, base), store)
+
+
+def session_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Everything recorded about a session in one timeline: its states, its statements and the errors in its log."""
+    return H.session_timeline(inputs.polls(spark, base), inputs.statement_polls(spark, base), inputs.log_fetches(spark, base))

@@ -58,6 +58,12 @@ def session_state_durations(spark: SparkSession, base: str) -> DataFrame:
     return P.session_state_durations(inputs.polls(spark, base))
 
 
+def daily_usage_by_user(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds and core hours for which each user's sessions held executors on each day, and how
+    much of that they were idle."""
+    return P.daily_usage_by_user(inputs.polls(spark, base), inputs.registry(spark, base))
+
+
 def state_transition_counts(spark: SparkSession, base: str) -> DataFrame:
     """Changes of cleaned state between consecutive known-state polls, counted per cluster: how
     sessions move through their life cycle."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollwise.operators import code as C
 from pollwise.operators import readiness as Rd
 from pollwise.operators import statements as S
 from pollwise.plans import inputs
@@ -86,3 +87,8 @@ def failed_code_recovery(spark: SparkSession, base: str) -> DataFrame:
 def statement_progress_stalls(spark: SparkSession, base: str) -> DataFrame:
     """Running statements whose progress did not rise for over 15 minutes, to spot hung jobs."""
     return S.statement_progress_stalls(read_table(spark, base, "progress_polls"))
+
+
+def table_usage_from_code(spark: SparkSession, base: str) -> DataFrame:
+    """Warehouse tables that submitted code reads and writes, how often, by how many users and when last."""
+    return C.table_usage(inputs.statement_polls(spark, base), inputs.registry(spark, base))

@@ -14,9 +14,9 @@ from pollwise.sources.tables import table_identity, table_path
 from pollwise.streaming import jobs
 
 
-def work_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Where ``job`` keeps its state and output for the table at ``source``."""
-    tag = hashlib.sha1(table_identity(spark, source).encode()).hexdigest()[:12]
+def work_dir(spark: SparkSession, job: str, *sources: str) -> str:
+    """Where ``job`` keeps its state and output for the tables at ``sources``."""
+    tag = hashlib.sha1("".join(table_identity(spark, source) for source in sources).encode()).hexdigest()[:12]
     return f"{lasting_folder(spark)}/streams/{job}-{tag}"
 
 
@@ -58,3 +58,15 @@ def log_line_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stored session logs upserted per line from the log fetch stream."""
     src = _source(base, "log_pages")
     return jobs.run_log_line_stream(spark, src, work_dir(spark, "log_line_stream", src))
+
+
+def session_log_tail_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The last 2000 lines of every session's log from the log fetch stream."""
+    src = _source(base, "log_pages")
+    return jobs.run_log_tail_stream(spark, src, work_dir(spark, "session_log_tail_stream", src))
+
+
+def nightly_session_load(spark: SparkSession, base: str) -> DataFrame:
+    """The table of session results by day, brought up to date with the records that are new."""
+    sources = {name: _source(base, name) for name in ("session_polls", "statement_polls", "log_pages", "listing_pages")}
+    return jobs.run_nightly_session_load(spark, sources, work_dir(spark, "nightly_session_load", *sources.values()))

@@ -27,9 +27,11 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
     ``sessions`` is an array of VARIANT objects, null when the body is malformed, not an
     object or has no sessions list.
     """
-    # In brackets, text after the first value is an error or a second element.
-    bracketed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    doc = F.when(F.try_variant_get(bracketed, "$[1]", "variant").isNull(), F.try_variant_get(bracketed, "$[0]", "variant"))
+    # The parser ignores what follows the first value. So the body is made the first element of a
+    # list whose second is its digest: that is found again only if the body is one whole value.
+    digest = F.md5("body")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), digest, F.lit('"]')))
+    doc = F.when(F.try_variant_get(listed, "$[1]", "string") == digest, F.try_variant_get(listed, "$[0]", "variant"))
     return (
         pages.select("page_id", "cluster", "fetched_at", "from_offset", "body", doc.alias("_doc"))
         .select(

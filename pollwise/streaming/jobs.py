@@ -6,20 +6,25 @@ returns its output table. Running a job again resumes from its checkpoint.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from pollwise.functions import clean_state
+from pollwise.functions import clean_state, utc_date
+from pollwise.operators.listing import session_registry
+from pollwise.operators.logs import STORE_KEY, excerpt_versions, log_store_versions, newest_tail
 from pollwise.operators.readiness import start_decision_code, start_outcome_label
+from pollwise.operators.session_history import session_results
 from pollwise.operators.statements import KEY as STATEMENT_KEY
 from pollwise.operators.statements import decision_columns
 from pollwise.schemas import (
-    DEFAULT_START_TIMEOUT_S, FAILED, FAILURE_POLL_STATES, PENDING, SESSION_POLLS, TIMEOUT,
+    DEFAULT_LOG_LINES, DEFAULT_START_TIMEOUT_S, FAILED, FAILURE_POLL_STATES, LISTING_PAGES, PENDING, SESSION_POLLS, TIMEOUT,
 )
-from pollwise.sources import log_lines, stream_table
-from pollwise.streaming.upsert import KeyedChangeTable
+from pollwise.sources import listing_entries, log_lines, parse_listing_pages, stream_table
+from pollwise.streaming.upsert import CombinedTable, KeyedChangeTable
 
 _log = logging.getLogger(__name__)
 
@@ -27,10 +32,15 @@ _log = logging.getLogger(__name__)
 def _run(writer, name: str) -> int:
     """Run over the files present; returns how many rows came too late for the watermark."""
     query = writer.trigger(availableNow=True).queryName(name).start()
-    query.awaitTermination()
+    late = {}
+    while True:  # only the latest reports are kept, so they are read while the query runs
+        ended = query.awaitTermination(1)
+        late |= {p["batchId"]: sum(s["numRowsDroppedByWatermark"] for s in p["stateOperators"]) for p in query.recentProgress}
+        if ended:
+            break
     if query.exception() is not None:
         raise query.exception()
-    return sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    return sum(late.values())
 
 
 def _empty_or_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -97,11 +107,16 @@ def run_poll_rate_stream(spark: SparkSession, source: str, work_dir: str, delay:
 
     All files present are one batch by default: the watermark moves between batches, and files
     may be taken in another order than their rows' times. Polls that still come later than
-    ``delay`` would be missing from the counts, so they raise an error."""
+    ``delay`` would be missing from the counts, so they raise an error, then and in every later
+    run over the same work folder."""
     out = hourly_poll_rates(stream_table(spark, source, "session_polls", max_files_per_trigger), delay)
     out_dir = f"{work_dir}/rates"
     late = _run(out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
                 .option("checkpointLocation", f"{work_dir}/checkpoint"), "poll_rate_stream")
+    counted = StructType([StructField("late", LongType())])
+    if late:
+        spark.createDataFrame([(late,)], counted).write.mode("append").parquet(f"{work_dir}/late")
+    late = _empty_or_read(spark, f"{work_dir}/late", counted).agg(F.sum("late")).first()[0]
     if late:
         raise RuntimeError(f"{late} polls came more than {delay} late and are missing from {out_dir}; "
                            "count the source anew in another work folder or with a longer delay")
@@ -194,57 +209,125 @@ STATEMENT_OUTCOME_SCHEMA = StructType([
 ])
 
 
-def statement_outcome_updates(polls: DataFrame) -> DataFrame:
-    """Current outcome per statement; in update mode each micro-batch emits the statements
-    it changed. Every poll registers its statement (pending until decided); deciding polls
-    compete by seq. The stream is read once: non-deciding polls carry null decisions."""
-    decides, outcome, text, ename, evalue = decision_columns()
-    marked = polls.select(
-        *STATEMENT_KEY, F.when(decides, F.col("seq")).alias("_dseq"),
-        F.when(decides, F.struct(outcome.alias("outcome"), text.alias("text"), ename.alias("ename"),
-                                 evalue.alias("evalue"))).alias("_d"))
-    agg = marked.groupBy(*STATEMENT_KEY).agg(
-        F.min("_dseq").alias("decided_seq"), F.min_by("_d", "_dseq").alias("_d"))
-    return agg.select(
-        *STATEMENT_KEY, F.coalesce(F.col("_d.outcome"), F.lit(PENDING)).alias("outcome"), "decided_seq",
-        *[F.coalesce(F.col(f"_d.{c}"), F.lit("")).alias(c) for c in ("text", "ename", "evalue")])
+def first_decisions(outcomes: DataFrame) -> DataFrame:
+    """One row per statement from any number of its rows: the decision with the lowest seq, or
+    pending where there is none."""
+    values = ["outcome", "text", "ename", "evalue"]
+    first = outcomes.groupBy(*STATEMENT_KEY).agg(F.min("decided_seq").alias("decided_seq"), F.min_by(F.struct(*values), "decided_seq").alias("_d"))
+    return first.select(*STATEMENT_KEY, "decided_seq", *(
+        F.coalesce(F.col(f"_d.{c}"), F.lit(PENDING if c == "outcome" else "")).alias(c) for c in values))
+
+
+def poll_decisions(polls: DataFrame) -> DataFrame:
+    """What each poll says about its statement, in the form of outcomes; without a seq unless it decides."""
+    decides, outcome, *output = decision_columns()
+    return polls.select(*STATEMENT_KEY, F.when(decides, F.col("seq")).alias("decided_seq"), outcome.alias("outcome"),
+                        *(F.when(decides, x).alias(c) for x, c in zip(output, ("text", "ename", "evalue"), strict=True)))
 
 
 def run_statement_outcome_stream(spark: SparkSession, source: str, work_dir: str,
                                  max_files_per_trigger: int | None = 1000,
                                  compact_every: int | None = 200) -> DataFrame:
-    """Statement outcomes kept current as statement polls arrive, upserted per statement.
+    """Statement outcomes kept current as statement polls arrive.
 
     A pending statement turns decided when a deciding poll arrives; a decided one keeps the
-    lowest-seq deciding poll, also when that poll arrives after another deciding poll.
+    lowest-seq deciding poll, also when that poll arrives after another deciding poll. Each
+    batch stores its own decisions and the reader picks the first, so no output text is held
+    in the stream's state.
     """
-    changes = statement_outcome_updates(stream_table(spark, source, "statement_polls", max_files_per_trigger))
-    table = KeyedChangeTable(f"{work_dir}/outcomes", STATEMENT_KEY, STATEMENT_OUTCOME_SCHEMA, compact_every)
-    _run(changes.writeStream.outputMode("update").foreachBatch(table.write_batch)
+    table = CombinedTable(f"{work_dir}/outcomes", STATEMENT_KEY, STATEMENT_OUTCOME_SCHEMA, first_decisions, compact_every)
+    polls = stream_table(spark, source, "statement_polls", max_files_per_trigger)
+    _run(poll_decisions(polls).writeStream.foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "statement_outcome_stream")
     return table.read(spark)
 
 
-LOG_STORE_SCHEMA = StructType([
+LOG_VERSIONS_SCHEMA = StructType([
     StructField("session_id", LongType()), StructField("line_no", LongType()), StructField("line", StringType()),
+    StructField("fetched_at", TimestampType()), StructField("fetch_id", LongType()),
 ])
 
 
-def log_store_updates(fetches: DataFrame) -> DataFrame:
-    """Current text per (session_id, line_no): the newest covering fetch (fetched_at, then
-    fetch_id) wins; in update mode each micro-batch emits the lines it changed."""
-    return log_lines(fetches).groupBy("session_id", "line_no").agg(
-        F.max_by("line", F.struct("fetched_at", "fetch_id")).alias("line"))
-
-
 def run_log_line_stream(spark: SparkSession, source: str, work_dir: str,
                         max_files_per_trigger: int | None = 1000,
                         compact_every: int | None = 200) -> DataFrame:
     """Stored session logs kept current from log fetches as they arrive: per line number the
     text of the newest covering fetch (fetched_at, then fetch_id) wins, whatever the order
-    in which fetches arrive."""
-    agg = log_store_updates(stream_table(spark, source, "log_pages", max_files_per_trigger))
-    table = KeyedChangeTable(f"{work_dir}/lines", ["session_id", "line_no"], LOG_STORE_SCHEMA, compact_every)
-    _run(agg.writeStream.outputMode("update").foreachBatch(table.write_batch)
+    in which fetches arrive. Each batch stores its newest texts and the reader picks among
+    them, so no text is held in the stream's state."""
+    table = CombinedTable(f"{work_dir}/lines", STORE_KEY, LOG_VERSIONS_SCHEMA, log_store_versions, compact_every)
+    lines = log_lines(stream_table(spark, source, "log_pages", max_files_per_trigger))
+    _run(lines.writeStream.foreachBatch(table.write_batch)
          .option("checkpointLocation", f"{work_dir}/checkpoint"), "log_line_stream")
-    return table.read(spark)
+    return table.read(spark).select(*STORE_KEY, "line")
+
+
+def run_log_tail_stream(spark: SparkSession, source: str, work_dir: str, n: int = DEFAULT_LOG_LINES,
+                        max_files_per_trigger: int | None = 1000,
+                        compact_every: int | None = 50) -> DataFrame:
+    """The last ``n`` lines of every session's log, kept current as log fetches arrive.
+
+    The table is keyed by session and line number. Each batch adds its own last lines, cut out
+    of the fetched arrays before they are spread out; lines that higher ones push out are no
+    longer returned, and the next compaction leaves them behind. A session therefore never
+    holds more than ``n`` lines per batch since then, however long its log is."""
+    table = CombinedTable(f"{work_dir}/tails", ["session_id"], LOG_VERSIONS_SCHEMA, lambda rows: newest_tail(rows, n), compact_every)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(excerpt_versions(batch, n, "tail"), batch_id)
+
+    fetches = stream_table(spark, source, "log_pages", max_files_per_trigger)
+    _run(fetches.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint"), "session_log_tail_stream")
+    return table.read(spark).select(*STORE_KEY, "line")
+
+
+def _listed_ids(pages: DataFrame) -> DataFrame:
+    return listing_entries(parse_listing_pages(pages)).select(F.col("id").alias("session_id"))
+
+
+def run_nightly_session_load(spark: SparkSession, sources: Mapping[str, str], work_dir: str) -> DataFrame:
+    """Bring the table of session results, one partition per UTC day of session start, up to date.
+
+    ``sources`` has the paths of session_polls, statement_polls, log_pages and listing_pages. A
+    load finds the sessions in records that no load has seen yet, and the days on which these
+    sessions started; it works out those days anew from all records and replaces their
+    partitions. Other days keep their files. So a late record corrects its session's row, and
+    loads in any number, order or repetition lead to the same table."""
+    path = f"{work_dir}/days"
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        tables = {name: spark.read.parquet(source) for name, source in sources.items()}
+        polls = tables["session_polls"]
+        named = batch.select("session_id").union(_listed_ids(batch.where("page is not null").select("page.*")))
+        day = utc_date(F.col("started_at"))
+        starts = polls.select("session_id", day.alias("day")).join(named.distinct(), "session_id", "left_semi")
+        days = [r.day for r in starts.select("day").distinct().collect()]  # as many as the table has partitions at most
+        if not days:
+            return
+        polls = polls.where(day.isin(days))
+        wanted = polls.select("session_id").distinct()
+        listed = listing_entries(parse_listing_pages(tables["listing_pages"])).join(
+            wanted.withColumnRenamed("session_id", "id"), "id", "left_semi")
+        statements, fetches = (tables[t].join(wanted, "session_id", "left_semi") for t in ("statement_polls", "log_pages"))
+        rows = session_results(polls, statements, fetches, session_registry(listed))
+        (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(path))
+
+    page = F.struct(*LISTING_PAGES.fieldNames())
+    streams = []
+    for name, source in sources.items():
+        records = stream_table(spark, source, name)
+        listing = name == "listing_pages"
+        streams.append(records.select((F.lit(None).cast("long") if listing else F.col("session_id")).alias("session_id"),
+                                      (page if listing else F.lit(None).cast(LISTING_PAGES)).alias("page")))
+    _run(reduce(DataFrame.union, streams).writeStream.foreachBatch(load)
+         .option("checkpointLocation", f"{work_dir}/checkpoint"), "nightly_session_load")
+    return _empty_or_read(spark, path, SESSION_RESULTS).select(*SESSION_RESULTS.fieldNames())
+
+
+SESSION_RESULTS = StructType([
+    StructField("day", DateType()), StructField("session_id", LongType()), StructField("cluster", StringType()),
+    StructField("user_name", StringType()), StructField("kind", StringType()), StructField("outcome", StringType()),
+    StructField("start_seconds", DoubleType()), StructField("last_state", StringType()), StructField("statements", LongType()),
+    StructField("failed_statements", LongType()), StructField("error_lines", LongType()),
+])

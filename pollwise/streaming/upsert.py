@@ -17,7 +17,7 @@ batches are aggregated, however large the table grows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,3 +95,31 @@ class KeyedChangeTable:
         base = spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={snap.upto}/attempt={snap.attempt}")
         kept = base.join(recent.select(*self.key), on=self.key, how="left_anti")
         return kept.unionByName(recent)
+
+
+class CombinedTable(KeyedChangeTable):
+    """A table whose rows are combined from all batches, not taken from the latest one.
+
+    ``combine`` reduces any rows of the table to its current rows. It must not depend on their
+    order, repetition or division into batches; then neither does the table, and the stream
+    that fills it needs no state. Rows that can meet in it agree in ``key``. A snapshot holds
+    combined rows only, so what ``combine`` drops leaves the table for good."""
+
+    def __init__(self, path: str, key: Sequence[str], schema: StructType, combine: Callable[[DataFrame], DataFrame],
+                 compact_every: int | None = 200):
+        super().__init__(path, key, schema, compact_every)
+        self.combine = lambda rows: combine(rows).select(*schema.fieldNames())
+
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the combined rows of a micro-batch, compacting every ``compact_every`` batches."""
+        super().write_batch(self.combine(changes), batch_id)
+
+    def _current(self, spark: SparkSession, upto: int | None) -> DataFrame:
+        snap = self._latest_snapshot(spark, upto)
+        recent = self._changes(spark, snap.upto if snap else None, upto).drop(_BATCH)
+        if snap is None:
+            return self.combine(recent)
+        base = spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={snap.upto}/attempt={snap.attempt}")
+        touched = recent.select(*self.key).distinct()
+        again = base.join(touched, self.key, "left_semi").unionByName(recent)
+        return base.join(touched, self.key, "left_anti").unionByName(self.combine(again))

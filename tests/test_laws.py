@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import support
 from pollwise.operators import listing as L
 from pollwise.operators import logs as G
+from pollwise.operators.upsert import merge_into
 from pollwise.plans import listings, sessions, statements, tables
 from pollwise.sources import listing_entries, log_lines, parse_listing_pages
 
@@ -29,11 +30,33 @@ def test_log_store_merge_is_order_and_repeat_free(spark, tmp_path):
     assert all(x == once for x in merged_in_parts(G.merge_log_store, lines, "fetch_id", tmp_path))
 
 
+def test_tasks_that_write_a_stored_log_stay_small_as_it_grows(spark, tmp_path):
+    """One bucket of a made-up log, ten times larger and with as many more shuffle partitions:
+    more tasks write the bucket, and none writes more rows."""
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        largest, files = [], []
+        for n in (20_000, 200_000):
+            spark.conf.set("spark.sql.shuffle.partitions", n // 2500)
+            path = f"{tmp_path}/{n}"
+            rows = spark.range(n).select((F.col("id") % 7).alias("session_id"), F.col("id").alias("line_no"), F.sha2(F.col("id").cast("string"), 256).alias("line"))
+            assert merge_into(path, rows, ["session_id"], lambda x: x.dropDuplicates(["session_id", "line_no"]), buckets=1).count() == n
+            written = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
+            largest.append(max(r["count"] for r in written))
+            files.append(len(written))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert files[1] > 4 * files[0] and largest[1] < 2 * largest[0]
+
+
 def test_registry_merge_is_order_and_repeat_free(spark, tmp_path):
     raw = spark.read.parquet(f"{support.data_dir('odd')}/listing_pages.parquet")
     entries = listing_entries(parse_listing_pages(raw))
     once = rows_of(L.session_registry(entries))
     assert all(x == once for x in merged_in_parts(L.merge_registry, entries, "page_id", tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/forward/sessions")
+    assert not [f.name for f in stored.schema if f.dataType.typeName() == "array"]  # rows don't grow with their history
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])

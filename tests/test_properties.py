@@ -8,8 +8,8 @@ from pollwise.operators import listing as L
 from pollwise.operators import logs as G
 from pollwise.operators import readiness as Rd
 from pollwise.operators import statements as S
-from pollwise.sources import listing_entries, log_lines, parse_listing_pages
-from pollwise.streaming import log_store_updates, session_outcome_updates, statement_outcome_updates
+from pollwise.sources import listing_entries, parse_listing_pages
+from pollwise.streaming import first_decisions, poll_decisions, session_outcome_updates
 
 FOLDER = "odd"
 
@@ -48,6 +48,14 @@ def test_stream_rules_equal_batch_rules(spark):
     same(session_outcome_updates(polls),
          Rd.session_readiness(polls).select("session_id", "cluster", "outcome", "decided_seq", "decided_ts"))
     stmts = table(spark, "statement_polls")
-    same(statement_outcome_updates(stmts), S.statement_outcomes(stmts))
-    fetches = table(spark, "log_pages")
-    same(log_store_updates(fetches), G.session_log_store(log_lines(fetches)))
+    outcomes = S.statement_outcomes(stmts)
+    same(first_decisions(poll_decisions(stmts)).select(outcomes.columns), outcomes)
+
+
+def test_parts_combine_to_the_whole(spark):
+    stmts, fetches = table(spark, "statement_polls"), table(spark, "log_pages")
+    halves = [poll_decisions(stmts.where(f"poll_id % 2 = {i}")) for i in range(2)]
+    same(first_decisions(first_decisions(halves[0]).unionByName(first_decisions(halves[1]))), first_decisions(poll_decisions(stmts)))
+    for n in (1, 7, 2000):
+        tails = [G.excerpt_versions(fetches.where(f"fetch_id % 3 = {i}"), n, "tail") for i in range(3)]
+        same(G.newest_tail(tails[0].union(tails[1]).union(tails[2]), n).select(*G.STORE_KEY, "line"), G.log_excerpt(fetches, n, "tail"))

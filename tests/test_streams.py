@@ -3,7 +3,9 @@ end with the same table as the batch rule over the whole input."""
 
 import os
 import time
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +129,78 @@ def test_log_line_stream_restart(spark, tmp_path, reverse, compact_every, scale)
         parts=6, reverse=reverse, scale=scale)
     check(spark, second, "log_line_stream", scale=scale)
     same(second, third)
+
+
+@pytest.mark.parametrize("reverse,n", [(False, 2000), (True, 3)])
+def test_log_tail_stream_restart(spark, tmp_path, reverse, n):
+    second, third = run_in_two_parts(
+        tmp_path, "log_pages", lambda s, w: jobs.run_log_tail_stream(spark, s, w, n, max_files_per_trigger=1, compact_every=2),
+        parts=6, reverse=reverse, scale="odd")
+    same(second, third)
+    sql = support.expected_sql("session_log_tail_stream").replace("rn <= 2000", f"rn <= {n}")
+    problem = support.diff(second, support.duck(support.data_dir("odd")), sql)
+    assert problem is None, problem
+    table = spark.read.parquet(str(tmp_path / "work" / "tails_snapshots"))
+    assert table.groupBy("upto", "session_id").count().agg(F.max("count")).first()[0] <= n  # lines pushed out are not kept
+
+
+def test_polls_beyond_the_watermark_raise_an_error_in_every_run(spark, tmp_path):
+    """Polls made up for the test: the second file is weeks older than the first."""
+    (tmp_path / "source").mkdir()
+
+    def add(day, i):
+        rows = spark.range(5).selectExpr(f"id + {10 * i} poll_id", "'c' cluster", "id session_id", "id seq", f"timestamp'2026-03-{day} 10:00:00' started_at",
+                                         f"timestamp'2026-03-{day} 10:00:00' ts", "'idle' state", f"timestamp'2026-03-{day} 10:00:00' ingested_at")
+        path = tmp_path / "source" / f"{i}.parquet"
+        pq.write_table(rows.toArrow(), path)
+        os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
+
+    def run():
+        return jobs.run_poll_rate_stream(spark, str(tmp_path / "source"), str(tmp_path / "work"), max_files_per_trigger=1)
+
+    add(20, 1)
+    run()
+    add("01", 2)
+    for _ in range(3):
+        with pytest.raises(RuntimeError, match="5 polls came more than 2 days late"):
+            run()
+
+
+TABLES = ("session_polls", "statement_polls", "log_pages", "listing_pages")
+
+
+def test_nightly_loads_replace_only_the_days_they_touch(spark, tmp_path):
+    """Many loads, with records of all tables in reverse order, end with the table of one load."""
+    folder = support.data_dir("odd")
+    parts = {}
+    for name in TABLES:
+        (tmp_path / name).mkdir()
+        parts[name] = write_parts(f"{folder}/{name}.parquet", str(tmp_path / name), 3, reverse=True)
+    sources = {name: str(tmp_path / name) for name in TABLES}
+
+    def load(upto):
+        for name in TABLES:
+            feed(parts[name], upto)
+        return jobs.run_nightly_session_load(spark, sources, str(tmp_path / "work"))
+
+    def files():
+        return {(str(p), p.stat().st_mtime_ns) for p in (tmp_path / "work" / "days").rglob("*.parquet")}
+
+    load(1)
+    load(3)
+    before = files()
+    table = load(3)
+    assert files() == before
+    problem = support.diff(table, support.duck(folder), support.expected_sql("nightly_session_load"))
+    assert problem is None, problem
+
+    # A late poll made up for the test: it ends a session, and nothing else changes.
+    late = pq.read_table(f"{folder}/session_polls.parquet").slice(0, 1).to_pydict()
+    late = {**late, "poll_id": [-1], "seq": [10 ** 18], "state": ["Killed"]}
+    pq.write_table(pa.Table.from_pydict(late, pq.read_schema(f"{folder}/session_polls.parquet")), tmp_path / "session_polls" / "late.parquet")
+    rows = {r.session_id: r for r in table.collect()}
+    changed = {r.session_id: r for r in load(3).collect()}
+    session = late["session_id"][0]
+    assert {k for k in rows if rows[k] != changed[k]} == {session} and changed[session].last_state == "killed"
+    touched = {Path(path).parent.name for path, _ in files() ^ before}
+    assert touched == {f"day={rows[session].day}"}
