@@ -31,9 +31,12 @@ def test_log_store_merge_is_order_and_repeat_free(spark, tmp_path):
 
 
 def test_tasks_that_write_a_stored_log_stay_small_as_it_grows(spark, tmp_path):
-    """One bucket of a made-up log, ten times larger and with as many more shuffle partitions:
-    more tasks write the bucket, and none writes more rows."""
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    """One bucket of a made-up log, ten times larger and read in as many more parts: more tasks
+    write the bucket, and none writes more rows."""
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "64k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
     try:
         largest, files = [], []
         for n in (20_000, 200_000):
@@ -45,7 +48,8 @@ def test_tasks_that_write_a_stored_log_stay_small_as_it_grows(spark, tmp_path):
             largest.append(max(r["count"] for r in written))
             files.append(len(written))
     finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        for name in sizes:
+            spark.conf.unset(name)
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert files[1] > 4 * files[0] and largest[1] < 2 * largest[0]
 
