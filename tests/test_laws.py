@@ -43,6 +43,7 @@ def test_tasks_that_write_a_stored_log_stay_small_as_it_grows(spark, tmp_path):
             spark.conf.set("spark.sql.shuffle.partitions", n // 2500)
             path = f"{tmp_path}/{n}"
             rows = spark.range(n).select((F.col("id") % 7).alias("session_id"), F.col("id").alias("line_no"), F.sha2(F.col("id").cast("string"), 256).alias("line"))
+            rows = rows.repartition(n // 2500)  # else the order of the made-up ids would spare the shuffle
             assert merge_into(path, rows, ["session_id"], lambda x: x.dropDuplicates(["session_id", "line_no"]), buckets=1).count() == n
             written = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
             largest.append(max(r["count"] for r in written))
