@@ -7,14 +7,14 @@ maximum, so merging fetches in any split, order or more than once gives the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions import log_level, log_message
 from pollwise.operators.joins import skew_join
 from pollwise.operators.sequence import hot_key_rows, sequence_scan
 from pollwise.operators.upsert import merge_into
-from pollwise.schemas import DEFAULT_LOG_LINES, TIMEOUT
+from pollwise.schemas import DEFAULT_LOG_LINES, PENDING, READY, TIMEOUT
 from pollwise.sources.logs import log_lines
 
 STORE_KEY = ["session_id", "line_no"]
@@ -179,3 +179,25 @@ def session_failure_causes(failed: DataFrame, registry: DataFrame, store: DataFr
         F.countDistinct("cluster").alias("clusters"), F.countDistinct("user_name").alias("users"),
         F.min("started_at").alias("first_started"), F.max("started_at").alias("last_started"),
         F.min("session_id").alias("example_session_id"))
+
+
+def failure_log_signatures(readiness: DataFrame, store: DataFrame) -> DataFrame:
+    """Log lines, with numbers masked, by the share of failed and of ready session starts whose
+    stored log has them; lines that no failed session has are left out.
+
+    A session counts once for a line however often it is logged."""
+    decided = readiness.where(F.col("outcome") != PENDING).select("session_id", (F.col("outcome") != READY).alias("failed"))
+    masked = F.regexp_replace("line", "[0-9]+", "#").alias("template")
+    found = store.where(F.col("line").isNotNull()).select("session_id", masked).distinct().join(decided, "session_id")
+
+    def logged(failed: Column) -> Column:
+        sessions = store.where(F.col("line").isNotNull()).select("session_id").distinct().join(decided, "session_id")
+        return F.nullif(sessions.where(failed).agg(F.count(F.lit(1))).scalar(), F.lit(0))
+
+    failed = F.col("failed")
+    counts = found.groupBy("template").agg(
+        F.count_if(failed).alias("failed_sessions"), F.count_if(~failed).alias("ready_sessions"),
+        F.min(F.when(failed, F.col("session_id"))).alias("example_session_id"))
+    return counts.where(F.col("failed_sessions") > 0).select(
+        "template", "failed_sessions", "ready_sessions", (F.col("failed_sessions") / logged(failed)).alias("failed_share"),
+        (F.col("ready_sessions") / logged(~failed)).alias("ready_share"), "example_session_id")

@@ -176,3 +176,20 @@ def sequence_scan(
         out = out.withColumn(name, F.greatest(F.col(f"__sq_in_{name}"), F.col(f"__sq_carry_{name}")))
     helper = [c for c in out.columns if c.startswith(_P)]
     return out.drop(*helper)
+
+
+def next_marked(df: DataFrame, key: str, at: str, ids: Sequence[str], mark: Column, name: str) -> DataFrame:
+    """Add ``name``: the first row of the same ``key`` with ``mark`` that is at or after each row in
+    the order of (``at``, ``*ids``), as a struct of these columns; null where there is none.
+
+    ``at`` is a timestamp and the ``ids`` are integers that tell equal times apart. Rows are read
+    from last to first. At one instant the marked rows come last, so that the others only take
+    over marks of later instants; marks of their own instant are looked up among its rows."""
+    micros = F.unix_micros(at)
+    same_instant = Window.partitionBy(key, at).orderBy(*ids).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = df.withColumn("_mark", mark).withColumn("_own", F.min(F.when(F.col("_mark"), F.struct(at, *ids))).over(same_instant))
+    rows = rows.withColumn("_o", -2 * micros + F.col("_mark").cast("int"))
+    later = F.when(F.col("_mark"), F.struct((-micros).alias(at), *((-F.col(i)).alias(i) for i in ids)))
+    found = sequence_scan(rows, key, "_o", running_max={"_later": later})
+    read_back = F.struct(F.timestamp_micros(-F.col(f"_later.{at}")).alias(at), *((-F.col(f"_later.{i}")).alias(i) for i in ids))
+    return found.withColumn(name, F.coalesce("_own", F.when(F.col("_later").isNotNull(), read_back))).drop("_mark", "_own", "_o", "_later")

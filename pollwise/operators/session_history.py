@@ -11,7 +11,7 @@ from pollwise.operators.polls import latest_session_state
 from pollwise.operators.readiness import session_readiness, session_start_latency
 from pollwise.operators.sequence import sequence_scan
 from pollwise.operators.statements import KEY, statement_outcomes
-from pollwise.schemas import ABORTED, CODE_ERROR, DEFAULT_START_TIMEOUT_S, PENDING
+from pollwise.schemas import ABORTED, CODE_ERROR, DEFAULT_START_TIMEOUT_S, PENDING, STATEMENT_ABORT_STATES
 from pollwise.sources import log_lines
 
 _ERRORS = ("ERROR", "FATAL")
@@ -70,3 +70,24 @@ def session_results(polls: DataFrame, statement_polls: DataFrame, fetches: DataF
     counts = (F.coalesce(c, F.lit(0)).alias(c) for c in ("statements", "failed_statements", "error_lines"))
     return joined.select(utc_date(F.col("started_at")).alias("day"), "session_id", "cluster", "user_name", "kind", "outcome",
                          "start_seconds", "last_state", *counts)
+
+
+def session_cleanup_plan(listed: DataFrame, registry: DataFrame, polls: DataFrame, statement_polls: DataFrame, progress_polls: DataFrame,
+                         decisions: DataFrame) -> DataFrame:
+    """What deleting each ``listed`` session would interrupt: its unfinished statements, when it was
+    last active, and the requests that would attach to it (``decisions`` with their user_name).
+
+    A session is active while it is busy or a statement of it is polled."""
+    finished = F.coalesce(F.col("state").isin("available", *STATEMENT_ABORT_STATES), F.lit(False))
+    stated = (p.select(*KEY, "ts", finished.alias("done")) for p in (statement_polls, progress_polls))
+    per_statement = next(stated).union(next(stated)).groupBy(*KEY).agg(F.bool_or("done").alias("done"), F.max("ts").alias("ts"))
+    ran = per_statement.groupBy("session_id").agg(F.count_if(~F.col("done")).alias("unfinished_statements"), F.max("ts").alias("_ran"))
+    busy = polls.where(clean_state(F.col("state")) == "busy").groupBy("session_id").agg(F.max("ts").alias("_busy"))
+    attached = decisions.where(F.col("action") == "attach").groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("attach_requests"), F.countDistinct(F.when(F.col("user_name") != "", F.col("user_name"))).alias("attach_users"))
+    ids = listed.select(F.col("id").alias("session_id")).where("session_id is not null").distinct()
+    joined = ids.join(registry.select(F.col("id").alias("session_id"), "cluster", "state", "user_name"), "session_id")
+    for side in (ran, busy, attached):
+        joined = joined.join(side, "session_id", "left")
+    unfinished, requests, users = (F.coalesce(c, F.lit(0)).alias(c) for c in ("unfinished_statements", "attach_requests", "attach_users"))
+    return joined.select("session_id", "cluster", "state", "user_name", unfinished, F.greatest("_ran", "_busy").alias("last_active"), requests, users)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollwise.operators import listing as L
 from pollwise.operators import resolve as R
+from pollwise.operators import session_history as H
 from pollwise.operators.polls import listing_poll_reconciliation as _reconcile
 from pollwise.operators.polls import orphan_poll_sessions as _orphans
 from pollwise.plans import inputs
 from pollwise.plans.streams import work_dir
-from pollwise.sources.tables import table_path
+from pollwise.sources.tables import read_table, table_path
 
 
 def session_listing(spark: SparkSession, base: str) -> DataFrame:
@@ -101,3 +102,12 @@ def orphan_poll_sessions(spark: SparkSession, base: str) -> DataFrame:
 def listing_poll_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Listing entries whose state disagrees with the latest poll at that moment."""
     return _reconcile(inputs.polls(spark, base), inputs.entries(spark, base))
+
+
+def session_cleanup_plan(spark: SparkSession, base: str) -> DataFrame:
+    """What deleting every listed session would interrupt, and who still relies on each of them."""
+    entries, requests = inputs.entries(spark, base), inputs.requests(spark, base)
+    registry = L.session_registry(entries)
+    decisions = R.attach_or_create_decision(requests, registry).join(requests.select("request_id", "user_name"), "request_id")
+    return H.session_cleanup_plan(L.session_listing(inputs.listing_pages(spark, base), entries), registry, inputs.polls(spark, base),
+                                  inputs.statement_polls(spark, base), read_table(spark, base, "progress_polls"), decisions)

@@ -14,7 +14,7 @@ from pollwise.operators import statements as S
 from pollwise.plans import inputs
 from pollwise.plans.streams import work_dir
 from pollwise.sources.tables import table_path
-from pollwise.schemas import ABORTED, CODE_ERROR, DEFAULT_LOG_LINES, DEFAULT_START_TIMEOUT_S, FAILED, TIMEOUT
+from pollwise.schemas import ABORTED, CODE_ERROR, DEFAULT_LOG_LINES, DEFAULT_START_TIMEOUT_S, FAILED, PENDING, TIMEOUT
 from pollwise.sources import log_lines as _log_lines
 
 def log_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -114,3 +114,9 @@ def session_failure_causes(spark: SparkSession, base: str) -> DataFrame:
 def session_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Everything recorded about a session in one timeline: its states, its statements and the errors in its log."""
     return H.session_timeline(inputs.polls(spark, base), inputs.statement_polls(spark, base), inputs.log_fetches(spark, base))
+
+
+def failure_log_signatures(spark: SparkSession, base: str) -> DataFrame:
+    """Log lines that set failed session starts apart from successful ones, to get from many failures to likely causes."""
+    readiness = Rd.session_readiness(inputs.polls(spark, base), DEFAULT_START_TIMEOUT_S).where(F.col("outcome") != PENDING)
+    return G.failure_log_signatures(readiness, G.session_log_store(_log_lines(_fetches_for(spark, base, readiness))))

@@ -101,3 +101,8 @@ def state_value_audit(spark: SparkSession, base: str) -> DataFrame:
 def hourly_session_states(spark: SparkSession, base: str) -> DataFrame:
     """Live sessions per cluster, hour and state as of the hour start."""
     return P.hourly_session_states(inputs.polls(spark, base))
+
+
+def cluster_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches in which every session start on a cluster failed, to tell a broken cluster from a broken job."""
+    return Rd.cluster_outages(_readiness(spark, base), inputs.registry(spark, base))

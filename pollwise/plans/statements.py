@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollwise.operators import code as C
+from pollwise.operators import printed_tables as T
 from pollwise.operators import readiness as Rd
 from pollwise.operators import statements as S
+from pollwise.operators.catalog import materialize, scan_table, use_database
 from pollwise.plans import inputs
 from pollwise.schemas import DEFAULT_START_TIMEOUT_S
 from pollwise.sources import read_table
@@ -92,3 +94,18 @@ def statement_progress_stalls(spark: SparkSession, base: str) -> DataFrame:
 def table_usage_from_code(spark: SparkSession, base: str) -> DataFrame:
     """Warehouse tables that submitted code reads and writes, how often, by how many users and when last."""
     return C.table_usage(inputs.statement_polls(spark, base), inputs.registry(spark, base))
+
+
+def table_drop_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Statements that dropped a table holding data another user had written, and what was lost."""
+    return C.table_drop_losses(inputs.statement_polls(spark, base), inputs.registry(spark, base))
+
+
+def result_table_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the tables that statements printed as text into a table with one row per cell, so that
+    earlier results can be queried; lines that don't fit their table go to a quarantine table."""
+    lines = materialize(T.printed_lines(_outcomes(spark, base, "text")))
+    db = use_database(spark)
+    T.misfit_lines(lines).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.result_quarantine")
+    T.printed_cells(lines).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.result_cells")
+    return scan_table(spark, f"{db}.result_cells")
