@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollwise.operators import polls as P
 from pollwise.operators import readiness as Rd
+from pollwise.operators import reuse
 from pollwise.plans import inputs
 from pollwise.schemas import DEFAULT_START_TIMEOUT_S
 
@@ -106,3 +107,8 @@ def hourly_session_states(spark: SparkSession, base: str) -> DataFrame:
 def cluster_outages(spark: SparkSession, base: str) -> DataFrame:
     """Stretches in which every session start on a cluster failed, to tell a broken cluster from a broken job."""
     return Rd.cluster_outages(_readiness(spark, base), inputs.registry(spark, base))
+
+
+def missed_session_reuse(spark: SparkSession, base: str) -> DataFrame:
+    """Session starts that an idle session of the same user could have spared, and how long each took."""
+    return reuse.missed_session_reuse(inputs.polls(spark, base), inputs.registry(spark, base))
