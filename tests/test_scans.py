@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pollwise.operators.joins import skew_join
-from pollwise.operators.sequence import sequence_scan
+from pollwise.operators.sequence import DEFAULT_ROWS_PER_BUCKET, _assign_buckets, hot_key_rows, sequence_scan
 
 
 def brute(rows):
@@ -54,3 +54,11 @@ def test_skew_join_matches_plain_join(spark):
         want = sorted(map(tuple, big.join(small, "k", how).select("k", "b", "s").collect()), key=repr)
         got = sorted(map(tuple, skew_join(big, small, "k", how, hot_rows=10).select("k", "b", "s").collect()), key=repr)
         assert got == want
+
+
+def test_long_key_is_split_by_default(spark):
+    """Two chained scans of a key with a million rows would take a task half a gigabyte."""
+    rows = spark.range(1_000_000).selectExpr("0L AS k", "id AS o")
+    sizes = _assign_buckets(rows, "k", "o", hot_key_rows(rows, DEFAULT_ROWS_PER_BUCKET)).groupBy("__sq_bucket").count().collect()
+    assert sum(r["count"] for r in sizes) == 1_000_000
+    assert max(r["count"] for r in sizes) <= 250_000
